@@ -1,0 +1,17 @@
+"""Join helpers: broadcast a side only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a dimension is small enough to ship to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged so the
+    planner falls back to a shuffle join. The count is one cheap aggregate over the
+    dimension, never over fact data."""
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
