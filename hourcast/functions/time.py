@@ -32,9 +32,25 @@ def add_hours(ts, n) -> Column:
     return _col(ts) + F.make_dt_interval(F.lit(0), n.cast("int"), F.lit(0), F.lit(0))
 
 
+def hour_index(ts) -> Column:
+    """Hours from 1970-01-01 00:00 to the hour holding ``ts``, on the naive clock (days x 24
+    plus the hour, so no session time zone or daylight-saving rule takes part)."""
+    t = _col(ts)
+    return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 24
+            + F.hour(t).cast("long"))
+
+
+def from_hour_index(idx) -> Column:
+    """Inverse of :func:`hour_index`: the bucket start ``idx`` hours after the epoch."""
+    i = _col(idx)
+    days = F.floor(i / 24)
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) \
+        + F.make_dt_interval(days.cast("int"), (i - days * 24).cast("int"), F.lit(0), F.lit(0))
+
+
 def hours_between(later, earlier) -> Column:
     """Whole hours from ``earlier`` to ``later`` (both bucket starts)."""
-    return F.timestamp_diff("HOUR", _col(earlier), _col(later)).cast("long")
+    return (hour_index(later) - hour_index(earlier)).cast("long")
 
 
 def day_of_week(ts, base: int = 1) -> Column:

@@ -1,0 +1,82 @@
+"""Per-zone live state: 168 closed hourly counts, the open hour and its count.
+
+The update rule, for one zone's accepted events in arrival (``event_seq``) order: the
+first event opens its hour; an event of an hour ``k >= 1`` hours after the open hour
+closes the open hour (its count is appended), appends ``min(k - 1, 168)`` zero hours,
+keeps the newest 168 and opens the new hour; an earlier hour changes nothing. Every event
+then adds 1 to the open count, so a late event is credited to the open hour.
+
+Seen as arrays this is a running maximum: each event is credited to the running maximum
+of hours up to it, and slot ``i`` of the history always holds the hour
+``open - 168 + i``. :func:`advance` applies a whole micro-batch of a zone with NumPy in
+a few vectorised steps instead of a Python loop per event.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+HISTORY = 168
+
+STATE_SCHEMA = ("history array<bigint>, open_hour bigint, open_count bigint, last_hour bigint, "
+                "events bigint, late_events bigint, max_late_hours bigint")
+OUTPUT_SCHEMA = ("zone_id int, last_hour bigint, history array<bigint>, open_hour bigint, open_count bigint, "
+                 "events bigint, late_events bigint, max_late_hours bigint")
+
+
+def advance(history: np.ndarray, open_hour: int | None, open_count: int, hours: np.ndarray):
+    """Apply events of ``hours`` (arrival order) to one zone's state.
+
+    Returns ``(history, open_hour, open_count, late_flags, late_hours)``.
+    """
+    hours = np.asarray(hours, dtype=np.int64)
+    if open_hour is None:
+        open_hour, open_count = int(hours[0]), 0
+    running = np.maximum.accumulate(np.concatenate([[open_hour], hours]))
+    before = running[:-1]                 # open hour when each event arrives
+    credited = running[1:]                # hour each event is counted in
+    late = hours < before
+    late_by = np.where(late, before - hours, 0)
+    new_open = int(credited[-1])
+    uniq, cnt = np.unique(credited, return_counts=True)
+    credit = dict(zip(uniq.tolist(), cnt.tolist()))
+    if new_open == open_hour:
+        return history.copy(), open_hour, open_count + credit.get(open_hour, 0), late, late_by
+    shift = new_open - open_hour
+    out = np.zeros(HISTORY, dtype=np.int64)
+    if shift < HISTORY:
+        out[: HISTORY - shift] = history[shift:]
+    closed = {open_hour: open_count + credit.get(open_hour, 0)}
+    closed.update({h: c for h, c in credit.items() if open_hour < h < new_open})
+    base = new_open - HISTORY
+    for h, c in closed.items():
+        if h >= base:
+            out[h - base] = c
+    return out, new_open, credit.get(new_open, 0), late, late_by
+
+
+def update_zone(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` function: one output row per zone touched in the batch."""
+    frames = [b[["event_seq", "hour_index"]] for b in batches]
+    events = pd.concat(frames, ignore_index=True).sort_values("event_seq", kind="stable")
+    if state.exists:
+        hist, open_hour, open_count, _, n_events, n_late, max_late = state.get
+        hist = np.asarray(hist, dtype=np.int64)
+    else:
+        hist, open_hour, open_count = np.zeros(HISTORY, dtype=np.int64), None, 0
+        n_events, n_late, max_late = 0, 0, 0
+    hours = events["hour_index"].to_numpy(dtype=np.int64)
+    hist, open_hour, open_count, late, late_by = advance(hist, open_hour, open_count, hours)
+    last_hour = int(hours[-1])
+    n_events += len(hours)
+    n_late += int(late.sum())
+    max_late = max(int(max_late), int(late_by.max()) if len(late_by) else 0)
+    state.update((hist.tolist(), int(open_hour), int(open_count), last_hour, int(n_events), int(n_late), int(max_late)))
+    yield pd.DataFrame({
+        "zone_id": [int(key[0])], "last_hour": [last_hour], "history": [hist.tolist()],
+        "open_hour": [int(open_hour)], "open_count": [int(open_count)], "events": [int(n_events)],
+        "late_events": [int(n_late)], "max_late_hours": [int(max_late)],
+    })
