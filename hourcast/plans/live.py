@@ -108,3 +108,32 @@ def zone_comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, data_dir)
+
+
+def model_view(records: DataFrame) -> DataFrame:
+    """Live records in the model's input convention: the live path numbers weekdays from
+    Monday = 0 with a Saturday-Sunday weekend, the offline table ISO 1-7 with Friday-Sunday."""
+    iso = F.col("day_of_week") + 1
+    return records.withColumn("day_of_week", iso.cast("int")).withColumn("is_weekend", iso >= 5)
+
+
+def continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming job: every trigger scores every zone of the live snapshot with the saved
+    demand model and writes the round to the prediction log under its batch id (a replayed
+    trigger overwrites its own round). Returns the last round."""
+    from hourcast.models import learner
+    from hourcast.plans import modeling
+    from hourcast.spec import MODEL_FEATURES
+
+    modeling.demand_model(spark, data_dir)
+    model = modeling.load_demand_model(spark, data_dir)
+
+    def scorer(records: DataFrame) -> DataFrame:
+        return learner.score(model, model_view(records).withColumnRenamed("bucket", "time_bucket"),
+                             MODEL_FEATURES).withColumnRenamed("time_bucket", "bucket")
+
+    paths = live.LivePaths(store_dir(spark, data_dir, STORE_VERSION + "-scoring"))
+    run(spark, data_dir, scorer=scorer, paths=paths)
+    rounds = spark.read.parquet(paths.predictions)
+    last = rounds.agg(F.max("batch_id").alias("batch_id"))
+    return rounds.join(F.broadcast(last), "batch_id").select("zone_id", "bucket", "predicted_trip_count")
