@@ -18,9 +18,12 @@ def encode_trip_event(zone, ts) -> Column:
     """``{"zone_id": Z, "timestamp": "YYYY-MM-DD HH:MM:SS[.ffffff]"}`` for one trip."""
     t = F.col(ts) if isinstance(ts, str) else ts
     z = F.col(zone) if isinstance(zone, str) else zone
-    frac = F.date_format(t, "SSSSSS")
-    text = F.concat(F.date_format(t, "yyyy-MM-dd HH:mm:ss"),
-                    F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")))
+    # Text of a naive timestamp without any time-zone step (``date_format`` goes through the
+    # session zone and would move hours that do not exist on a daylight-saving day).
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long") % 1_000_000
+    frac = F.lpad(micros.cast("string"), 6, "0")
+    text = F.concat(F.substring(t.cast("string"), 1, 19),
+                    F.when(micros != 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")))
     return F.concat(F.lit('{"zone_id": '), z.cast("long").cast("string"),
                     F.lit(', "timestamp": "'), text, F.lit('"}'))
 

@@ -17,6 +17,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A naive wall-clock literal. Built from text, because a Python ``datetime`` literal
+    passes through the session time zone on its way to ``timestamp_ntz``."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def floor_to_bucket(ts, bucket_hours: int = 1) -> Column:
     """Start of the ``bucket_hours``-wide bucket holding ``ts`` (widths must divide a day)."""
     if 24 % bucket_hours:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import ntz_literal
+
 from hourcast.operators.cleaning import TimeRange, file_month, valid_zone
 from hourcast.operators.joins import bounded_broadcast
 
@@ -25,7 +27,7 @@ def source_file_profile(trips: DataFrame, rng: TimeRange) -> DataFrame:
     name states, and pickup bounds. A handful of files hold all rows, so the map-side partial
     aggregate does the work and the shuffle carries one row per file per task."""
     t, z = F.col("pickup_datetime"), F.col("pu_location_id")
-    start, end = F.lit(rng.start).cast("timestamp_ntz"), F.lit(rng.end).cast("timestamp_ntz")
+    start, end = ntz_literal(rng.start), ntz_literal(rng.end)
     clean = t.isNotNull() & z.isNotNull() & valid_zone(z) & t.between(start, end)
     month = file_month("source_file")
     outside = t.isNotNull() & ((t < month.cast("timestamp_ntz"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.time import floor_to_bucket
+from hourcast.functions.time import floor_to_bucket, ntz_literal
 from hourcast.spec import ZONE_MAX, ZONE_MIN
 
 # Monthly trip file names that set the covered range: trips_YYYY-MM.parquet, month 01-12.
@@ -65,7 +65,7 @@ def valid_zone(col) -> Column:
 def clean_trips(trips: DataFrame, rng: TimeRange) -> DataFrame:
     """Countable trips: known pickup time and zone, zone 1..263, pickup in [start, end]
     (both ends included). Repeated trips are kept; columns ``trip_id, zone_id, pickup_datetime``."""
-    start, end = F.lit(rng.start).cast("timestamp_ntz"), F.lit(rng.end).cast("timestamp_ntz")
+    start, end = ntz_literal(rng.start), ntz_literal(rng.end)
     return (trips
             .where(F.col("pickup_datetime").isNotNull() & F.col("pu_location_id").isNotNull())
             .where(valid_zone("pu_location_id"))
@@ -83,7 +83,7 @@ def validation_summary(trips: DataFrame, rng: TimeRange) -> DataFrame:
     One aggregate with a count per reason, then unpivoted: a single scan, no shuffle
     beyond the one-row final aggregate.
     """
-    start, end = F.lit(rng.start).cast("timestamp_ntz"), F.lit(rng.end).cast("timestamp_ntz")
+    start, end = ntz_literal(rng.start), ntz_literal(rng.end)
     t, z = F.col("pickup_datetime"), F.col("pu_location_id")
     reason = (F.when(t.isNull(), "null_pickup_time")
               .when(z.isNull(), "null_zone")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import ntz_literal
+
 from hourcast.functions.metrics import error_aggregates
 from hourcast.operators.joins import bounded_broadcast
 
@@ -24,13 +26,13 @@ def split_cutoff(table: DataFrame, holdout: dt.timedelta = HOLDOUT):
 def with_split(table: DataFrame, cutoff) -> DataFrame:
     """Adds ``split``: 'train' at or before the cutoff, 'test' after it. The cutoff is a
     literal, so filters on the split reach the Parquet scan of a stored table."""
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     return table.withColumn("split", F.when(F.col("time_bucket") <= c, "train").otherwise("test"))
 
 
 def train_test(table: DataFrame, holdout: dt.timedelta = HOLDOUT):
     cutoff = split_cutoff(table, holdout)
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     return table.where(F.col("time_bucket") <= c), table.where(F.col("time_bucket") > c)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.time import add_hours, calendar_columns, cyclical_hour
+from hourcast.functions.time import add_hours, calendar_columns, cyclical_hour, ntz_literal
 from hourcast.spec import DEFAULT_SPEC, LIVE_LAGS, FeatureSpec
 
 
@@ -74,7 +74,7 @@ def snapshot_from_counts(counts: DataFrame, spec_lags=LIVE_LAGS, means=(3, 6, 12
     one row per zone) and only the ``max(lags)`` hours before it contribute.
     """
     if end is not None:
-        counts = counts.where(F.col("time_bucket") < F.lit(end).cast("timestamp_ntz"))
+        counts = counts.where(F.col("time_bucket") < ntz_literal(end))
     latest = counts.groupBy("zone_id").agg(F.max("time_bucket").alias("bucket"))
     reach = max([*spec_lags, *means, std_k])
     near = (counts.join(latest, "zone_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.time import floor_to_bucket
+from hourcast.functions.time import floor_to_bucket, ntz_literal
 from hourcast.operators.cleaning import TimeRange
 
 
@@ -23,8 +23,8 @@ def hourly_counts(clean: DataFrame, bucket_hours: int = 1) -> DataFrame:
 
 def _spine_column(rng: TimeRange, bucket_hours: int = 1):
     step = F.expr(f"make_dt_interval(0, {bucket_hours}, 0, 0)")
-    start = F.lit(rng.start).cast("timestamp_ntz")
-    last = F.lit(rng.end).cast("timestamp_ntz") - step
+    start = ntz_literal(rng.start)
+    last = ntz_literal(rng.end) - step
     return F.explode(F.sequence(start, last, step))
 
 
@@ -48,7 +48,7 @@ def demand_panel(spark: SparkSession, counts: DataFrame, rng: TimeRange,
         zones = counts.select("zone_id").distinct()
     grid = zones.select("zone_id", _spine_column(rng, bucket_hours).alias("time_bucket"),
                         F.lit(0).cast("long").alias("trip_count"))
-    end = F.lit(rng.end).cast("timestamp_ntz")
+    end = ntz_literal(rng.end)
     inside = counts.where(F.col("time_bucket") < end).select("zone_id", "time_bucket", "trip_count")
     return (grid.unionByName(inside)
             .groupBy("zone_id", "time_bucket")

@@ -155,3 +155,12 @@ def parse_request(requests: DataFrame) -> DataFrame:
     token = F.trim(F.col("raw"))
     zone = F.when(token.rlike(r"^[0-9]+$"), token.try_cast("int"))
     return toks.select("request_id", "position", token.alias("token"), zone.alias("zone_id"))
+
+
+def request_lookup(parsed: DataFrame, latest: DataFrame) -> DataFrame:
+    """Requested zones joined to their current prediction, in request order; ``found`` is
+    false for a zone with no prediction (the request's missing zones)."""
+    current = latest.select("zone_id", "bucket", "predicted_trip_count")
+    return (parsed.join(current, "zone_id", "left")
+            .select("request_id", "position", "token", "zone_id", "bucket", "predicted_trip_count",
+                    F.col("predicted_trip_count").isNotNull().alias("found")))

@@ -7,6 +7,8 @@ calling again continues from those checkpoints, so views read a consistent store
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,21 @@ from hourcast.session import store_dir
 from hourcast.sources.tables import TRIP_EVENTS, read_events, read_prediction_log, read_zones
 from hourcast.streaming import live
 
-STORE_VERSION = "live-v1"
+_runs: dict[tuple[str, str], live.LivePaths] = {}
 
 
-def live_paths(spark: SparkSession, data_dir: str) -> live.LivePaths:
-    return live.LivePaths(store_dir(spark, data_dir, STORE_VERSION))
+def live_paths(spark: SparkSession, data_dir: str, kind: str = "live") -> live.LivePaths:
+    """A fresh job folder per process and input folder (a new run id each time the process
+    starts); views in the same process share it. Pass explicit paths to :func:`run` to
+    continue a job across processes from its checkpoints."""
+    key = (data_dir, kind)
+    if key not in _runs:
+        _runs[key] = live.LivePaths(store_dir(spark, data_dir, f"{kind}-{uuid.uuid4().hex[:12]}"))
+    return _runs[key]
 
 
 def run(spark: SparkSession, data_dir: str, scorer=None, paths: live.LivePaths | None = None) -> live.LivePaths:
+    """Run (or continue) the live job over everything available in ``data_dir``."""
     paths = paths or live_paths(spark, data_dir)
     live.run_live_job(spark, data_dir, paths, glob=f"{TRIP_EVENTS}.parquet", scorer=scorer)
     return paths
@@ -132,7 +141,7 @@ def continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         return learner.score(model, model_view(records).withColumnRenamed("bucket", "time_bucket"),
                              MODEL_FEATURES).withColumnRenamed("time_bucket", "bucket")
 
-    paths = live.LivePaths(store_dir(spark, data_dir, STORE_VERSION + "-scoring"))
+    paths = live_paths(spark, data_dir, "scoring")
     run(spark, data_dir, scorer=scorer, paths=paths)
     rounds = spark.read.parquet(paths.predictions)
     last = rounds.agg(F.max("batch_id").alias("batch_id"))

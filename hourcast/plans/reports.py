@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.payload import encode_trip_event
 from hourcast.operators import audit, cleaning, evaluation, features, panel, serving, trials
 from hourcast.plans import offline
-from hourcast.sources.tables import read_prediction_log, read_trials, read_trips, read_zones
+from hourcast.sources.tables import read_prediction_log, read_requests, read_trials, read_trips, read_zones
 from hourcast.spec import DEFAULT_SPEC
 
 
@@ -154,7 +154,8 @@ def parameter_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.parameter_importance(read_trials(spark, data_dir))
 
 
-def forecast_request_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast requests exploded to their zones in request order, bad tokens flagged."""
-    from hourcast.sources.tables import read_requests
-    return serving.parse_request(read_requests(spark, data_dir))
+def forecast_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast request's zones in request order with the zone's current prediction;
+    bad tokens have a null zone, zones without a prediction are flagged as not found."""
+    parsed = serving.parse_request(read_requests(spark, data_dir))
+    return serving.request_lookup(parsed, serving.latest_predictions(read_prediction_log(spark, data_dir)))
