@@ -13,9 +13,21 @@ from hourcast.operators.joins import bounded_broadcast
 
 def duplicate_trips(trips_full: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but ``trip_id`` and ``source_file`` (nulls equal),
-    with at least two rows. Grouping on the whole row spreads evenly over reducers."""
+    with at least two rows.
+
+    Two phases keep the shuffle narrow: first only a 64-bit hash of the compared columns is
+    counted (8 bytes per row instead of the whole row); then the rows whose hash occurs more
+    than once (the few candidates) are grouped on their actual values, so a hash collision
+    can add a candidate but never merge different rows. A null-aware hash keeps null and
+    value apart.
+    """
     keys = [c for c in trips_full.columns if c not in ("trip_id", "source_file")]
-    return (trips_full.groupBy(*keys)
+    tagged = [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in keys]
+    h = F.xxhash64(*tagged)
+    hashed = trips_full.withColumn("_h", h)
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*keys)
             .agg(F.min("trip_id").alias("first_trip_id"), F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("source_file").cast("int").alias("files"))
             .where(F.col("copies") >= 2)
