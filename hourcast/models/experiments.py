@@ -67,18 +67,25 @@ class FeatureSetRunner:
         self._memo: dict[tuple[str, ...], Evaluation] = {}
         self._lock = threading.Lock()
         self._rows: tuple[int, int] | None = None
+        self._indexer = None
 
     def rows(self) -> tuple[int, int]:
         if self._rows is None:
             self._rows = (self.train.count(), self.test.count())
         return self._rows
 
+    def indexer(self):
+        with self._lock:
+            if self._indexer is None:
+                self._indexer = learner.zone_indexer(self.train)
+            return self._indexer
+
     def evaluate(self, features) -> Evaluation:
         key = tuple(features)
         with self._lock:
             if key in self._memo:
                 return self._memo[key]
-        res = learner.fit(self.train, self.test, key, self.settings)
+        res = learner.fit(self.train, self.test, key, self.settings, self.indexer())
         scored = learner.score(res.model, self.test, key, extra=("trip_count",))
         m = scored.agg(*error_aggregates("trip_count", "predicted")).first()
         n_train, n_test = self.rows()
@@ -90,6 +97,7 @@ class FeatureSetRunner:
     def evaluate_all(self, sets) -> list[Evaluation]:
         sets = [tuple(s) for s in sets]
         self.rows()
+        self.indexer()
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             return list(pool.map(self.evaluate, sets))
 

@@ -20,7 +20,7 @@ import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,12 +79,17 @@ def model_inputs(feature_cols) -> list[str]:
     return [ZONE_INDEX if c == "zone_id" else c for c in feature_cols]
 
 
-def build_pipeline(feature_cols, settings: TreeSettings, rounds: int, n_zones: int) -> Pipeline:
-    """Zone index (categorical, unseen zones kept in their own bucket) + assembler + trees."""
-    stages = []
-    if "zone_id" in feature_cols:
-        stages.append(StringIndexer(inputCol="zone_id", outputCol=ZONE_INDEX, handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
+def zone_indexer(train: DataFrame) -> StringIndexerModel:
+    """Categorical zone index (alphabetical labels, unseen zones in an extra bucket)."""
+    return StringIndexer(inputCol="zone_id", outputCol=ZONE_INDEX, handleInvalid="keep",
+                         stringOrderType="alphabetAsc").fit(train.select("zone_id"))
+
+
+def build_pipeline(feature_cols, settings: TreeSettings, rounds: int,
+                   indexer: StringIndexerModel | None) -> Pipeline:
+    """Zone index + assembler + trees. ``maxBins`` must cover every zone category."""
+    stages = [indexer] if "zone_id" in feature_cols else []
+    n_zones = len(indexer.labels) if indexer is not None else 0
     stages.append(VectorAssembler(inputCols=model_inputs(feature_cols), outputCol="features"))
     stages.append(settings.regressor(rounds, max(32, n_zones + 1)))
     return Pipeline(stages=stages)
@@ -120,13 +125,15 @@ def patience_stop(rmse: list[float], patience: int) -> tuple[int, int]:
 
 
 def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATURES,
-        settings: TreeSettings = REFERENCE_SETTINGS) -> FitResult:
-    """Fit the model; with ``evaluation`` rows, stop early on their RMSE."""
+        settings: TreeSettings = REFERENCE_SETTINGS, indexer: StringIndexerModel | None = None) -> FitResult:
+    """Fit the model; with ``evaluation`` rows, stop early on their RMSE. Fits over the same
+    training rows can share one fitted ``indexer``."""
     feature_cols = tuple(feature_cols)
-    n_zones = train.select("zone_id").distinct().count() if "zone_id" in feature_cols else 0
+    if "zone_id" in feature_cols and indexer is None:
+        indexer = zone_indexer(train)
     tr = prepare(train, feature_cols)
     rounds = settings.rounds()
-    model = build_pipeline(feature_cols, settings, rounds, n_zones).fit(tr)
+    model = build_pipeline(feature_cols, settings, rounds, indexer).fit(tr)
     if evaluation is None:
         return FitResult(model, feature_cols, rounds, rounds, float("nan"), [])
     assembled = PipelineModel(model.stages[:-1]).transform(prepare(evaluation, feature_cols))
@@ -134,7 +141,7 @@ def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATU
     curve = [math.sqrt(max(0.0, e)) for e in mse]
     rounds_run, best = patience_stop(curve, settings.patience)
     if best < rounds:
-        model = build_pipeline(feature_cols, settings, best, n_zones).fit(tr)
+        model = build_pipeline(feature_cols, settings, best, indexer).fit(tr)
     return FitResult(model, feature_cols, rounds_run, best, curve[best - 1], curve)
 
 

@@ -52,13 +52,15 @@ def fold_bounds(folded: DataFrame, n_folds: int = N_FOLDS) -> list[int]:
 
 
 def cross_validate(folded: DataFrame, settings: learner.TreeSettings, feature_cols=MODEL_FEATURES,
-                   n_folds: int = N_FOLDS, parallelism: int = 1) -> list[dict]:
-    starts = fold_bounds(folded, n_folds)
+                   n_folds: int = N_FOLDS, parallelism: int = 1, indexer=None, starts=None) -> list[dict]:
+    starts = starts or fold_bounds(folded, n_folds)
+    if indexer is None and "zone_id" in feature_cols:
+        indexer = learner.zone_indexer(folded)
 
     def one(i: int) -> dict:
         tr = folded.where(F.col("position") < starts[i])
         va = folded.where(F.col("validation_fold") == i)
-        res = learner.fit(tr, va, feature_cols, settings)
+        res = learner.fit(tr, va, feature_cols, settings, indexer)
         scored = learner.score(res.model, va, feature_cols, extra=("trip_count",))
         m = scored.agg(F.count(F.lit(1)).alias("n"), *error_aggregates("trip_count", "predicted")).first()
         return dict(fold=i, train_rows=starts[i], validation_rows=m["n"], rmse=m["rmse"])
@@ -90,9 +92,11 @@ def search(folded: DataFrame, n_trials: int, seed: int, base: learner.TreeSettin
            feature_cols=MODEL_FEATURES, parallelism: int = 5) -> list[dict]:
     """One row per trial: its nine values and cv_rmse."""
     trials = draw_settings(n_trials, seed, base)
+    indexer = learner.zone_indexer(folded) if "zone_id" in feature_cols else None
+    starts = fold_bounds(folded)
 
     def run(t: int) -> dict:
-        folds = cross_validate(folded, trials[t], feature_cols)
+        folds = cross_validate(folded, trials[t], feature_cols, indexer=indexer, starts=starts)
         cv = float(np.mean([f["rmse"] for f in folds]))
         vals = {k: v for k, v in asdict(trials[t]).items() if k in SEARCH_SPACE}
         return dict(trial=t, **vals, cv_rmse=cv)

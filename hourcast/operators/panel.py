@@ -55,10 +55,11 @@ def demand_panel(spark: SparkSession, counts: DataFrame, rng: TimeRange,
             .agg(F.sum("trip_count").cast("long").alias("trip_count")))
 
 
-def panel_profile(clean: DataFrame, counts: DataFrame, panel: DataFrame) -> DataFrame:
-    """One-row load profile of a panel build."""
-    c = clean.agg(F.lit(1).alias("k"), F.count(F.lit(1)).alias("clean_trips"))
-    n = counts.agg(F.lit(1).alias("k"), F.count(F.lit(1)).alias("nonzero_buckets"))
+def panel_profile(counts: DataFrame, panel: DataFrame) -> DataFrame:
+    """One-row load profile of a panel build: clean trips (the sum of all hourly counts,
+    a bucket at the range end included), non-zero buckets, and the panel's shape."""
+    n = counts.agg(F.lit(1).alias("k"), F.sum("trip_count").cast("long").alias("clean_trips"),
+                   F.count(F.lit(1)).alias("nonzero_buckets"))
     p = panel.agg(
         F.lit(1).alias("k"),
         F.count(F.lit(1)).alias("panel_rows"),
@@ -68,4 +69,4 @@ def panel_profile(clean: DataFrame, counts: DataFrame, panel: DataFrame) -> Data
         F.min("time_bucket").alias("first_bucket"),
         F.max("time_bucket").alias("last_bucket"),
     )
-    return c.join(n, "k").join(p, "k").drop("k")
+    return n.join(p, "k").drop("k")

@@ -137,7 +137,9 @@ def retrain_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     step("features", lambda: offline.build_features(spark, data_dir).count())
     with _lock:
         for k in [k for k in _memo if k[1] == data_dir]:
-            _memo.pop(k)
+            for item in _memo.pop(k) if isinstance(_memo[k], tuple) else ():
+                if hasattr(item, "unpersist"):
+                    item.unpersist()
     step("train", lambda: demand_model(spark, data_dir, retrain=True))
     step("report", lambda: zone_error_report(spark, data_dir).count())
     _, train, test = split_tables(spark, data_dir)

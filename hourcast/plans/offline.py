@@ -68,11 +68,18 @@ def feature_path(spark: SparkSession, data_dir: str, candidate: bool = False) ->
     return store_dir(spark, data_dir, "candidate_features" if candidate else "features")
 
 
+_built: set[str] = set()
+
+
 def _write(df: DataFrame, path: str, order: list[str]) -> None:
-    # Range-partitioned by zone and time and sorted within files, so readers that filter
+    # Hash-clustered on the zone into a fixed number of files, sorted by zone and time
+    # within each: the layout is the same on every run (fits that sample rows per
+    # partition stay reproducible), a zone's rows sit in one file, and readers filtering
     # on a zone or a period skip row groups through Parquet min/max statistics.
-    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, order[0]).sortWithinPartitions(*order)
      .write.mode("overwrite").parquet(path))
+    _built.add(path)
 
 
 def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +91,12 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row summary of a panel build."""
+    """One-row summary of a panel build, from the checkpointed hourly counts (the clean trip
+    count is their sum), so the trip files are scanned once."""
     trips, rng = _trips_and_range(spark, data_dir)
-    clean = cleaning.clean_trips(trips, rng)
-    counts = panel.hourly_counts(clean)
-    return panel.panel_profile(clean, counts, panel.demand_panel(spark, counts, rng))
+    ensure_checkpoint_dir(spark)
+    counts = panel.hourly_counts(cleaning.clean_trips(trips, rng)).checkpoint()
+    return panel.panel_profile(counts, panel.demand_panel(spark, counts, rng))
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +135,10 @@ def feature_report(table: DataFrame) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, data_dir: str, candidate: bool = False) -> DataFrame:
-    """The stored feature table, rebuilt from the trip files first."""
+    """The stored feature table; rebuilt from the trip files unless this process built it."""
+    path = feature_path(spark, data_dir, candidate)
+    if path in _built:
+        return spark.read.parquet(path)
     return build_candidate_feature_table(spark, data_dir) if candidate else build_feature_table(spark, data_dir)
 
 

@@ -106,7 +106,7 @@ def test_runner_rules_with_a_stated_learner(spark, planted, monkeypatch):
     errors are checked exactly, and its ranking and selection rules hold."""
     train, test = planted
 
-    def fake_fit(tr, ev, cols, settings):
+    def fake_fit(tr, ev, cols, settings, indexer=None):
         return learner.FitResult(None, tuple(cols), 1, 1, 0.0, [0.0])
 
     def fake_score(model, rows, cols, keys=("zone_id", "time_bucket"), extra=()):
