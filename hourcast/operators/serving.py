@@ -164,3 +164,24 @@ def request_lookup(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     return (parsed.join(current, "zone_id", "left")
             .select("request_id", "position", "token", "zone_id", "bucket", "predicted_trip_count",
                     F.col("predicted_trip_count").isNotNull().alias("found")))
+
+
+def zone_record(snapshot: DataFrame, zone_id: int) -> DataFrame:
+    """The live record of one zone; an unknown zone is an error (a one-row filter, checked
+    with ``limit(1)`` so no more than one row is fetched)."""
+    rec = snapshot.where(F.col("zone_id") == F.lit(zone_id))
+    if not rec.limit(1).collect():
+        raise LookupError(f"no live features for zone {zone_id}")
+    return rec
+
+
+def display_columns(snapshot: DataFrame) -> DataFrame:
+    """Display fields of a live record: the bucket as ISO text, its clock time ``HH:MM``,
+    and the data clock (the last closed hour, ``bucket - 1 hour``)."""
+    b = F.col("bucket")
+    text = F.substring(b.cast("string"), 1, 19)
+    return snapshot.select(
+        "zone_id", "bucket",
+        F.regexp_replace(text, " ", "T").alias("bucket_iso"),
+        F.substring(text, 12, 5).alias("clock"),
+        add_hours(b, -1).alias("data_clock"))

@@ -182,3 +182,12 @@ def test_zone_labels_render_nulls(spark):
     zones = spark.createDataFrame([(1, None, "A"), (2, "B", None)], "location_id long, borough string, zone_name string")
     out = {r.zone_id: r.label for r in serving.zone_labels(zones).collect()}
     assert out == {1: "A (nan)", 2: "nan (B)"}
+
+
+def test_zone_record_and_display(spark):
+    snap = spark.createDataFrame([(3, T(2024, 3, 10, 2))], "zone_id int, bucket timestamp_ntz")
+    assert serving.zone_record(snap, 3).count() == 1
+    with pytest.raises(LookupError):
+        serving.zone_record(snap, 4)
+    d = serving.display_columns(snap).first()
+    assert (d.bucket_iso, d.clock, d.data_clock) == ("2024-03-10T02:00:00", "02:00", T(2024, 3, 10, 1))
