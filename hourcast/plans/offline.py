@@ -7,6 +7,8 @@ folder (:func:`hourcast.session.store_dir`), replacing the previous version.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from hourcast.sources.tables import read_trips
 from hourcast.spec import CANDIDATE_SPEC, DEFAULT_SPEC, FeatureSpec
 
 
+log = logging.getLogger("hourcast")
+
+
 def _trips_and_range(spark: SparkSession, data_dir: str):
     trips = read_trips(spark, data_dir)
     return trips, cleaning.resolve_range(trips)
@@ -87,7 +92,13 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return the stored table. The load profile is available from :func:`trip_data_profile`."""
     path = panel_path(spark, data_dir)
     _write(demand_panel(spark, data_dir), path, ["zone_id", "time_bucket"])
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    p = stored.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("zone_id").alias("zones"),
+                   F.count_if(F.col("trip_count") == 0).alias("zero"), F.sum("trip_count").alias("trips"),
+                   F.min("time_bucket").alias("first"), F.max("time_bucket").alias("last")).first()
+    log.info("panel %s: %d rows, %d zones, %d zero buckets, %d trips counted, %s .. %s",
+             path, p["rows"], p["zones"], p["zero"], p["trips"] or 0, p["first"], p["last"])
+    return stored
 
 
 def trip_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +125,10 @@ def build_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAU
     table = features.feature_table(read_panel(spark, data_dir), spec)
     path = feature_path(spark, data_dir, candidate)
     _write(table, path, ["zone_id", "time_bucket"])
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    r = feature_report(stored).first()
+    log.info("feature table %s: %d rows, %d zones", path, r["rows"], r["zones"])
+    return stored
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
