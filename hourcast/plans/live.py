@@ -146,3 +146,17 @@ def continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     rounds = spark.read.parquet(paths.predictions)
     last = rounds.agg(F.max("batch_id").alias("batch_id"))
     return rounds.join(F.broadcast(last), "batch_id").select("zone_id", "bucket", "predicted_trip_count")
+
+
+def live_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch rebuild of every zone's live state and feature record from the whole topic, to
+    bootstrap or audit the feature store: the same rule as the stream, as a chunked prefix
+    scan, so no zone's events meet in one task."""
+    from hourcast.functions.time import hour_index
+    from hourcast.operators.live_state import zone_state
+    rows = live.accepted(read_events(spark, data_dir)).select(
+        "zone_id", "event_seq", hour_index("hour").alias("hour_index"))
+    state = zone_state(rows)
+    return (live.feature_records(state)
+            .join(state.select("zone_id", "history", from_hour_index("open_hour").alias("open_bucket"),
+                               "open_count", "events", "late_events", "max_late_hours"), "zone_id"))

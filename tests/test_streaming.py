@@ -179,3 +179,17 @@ def test_model_view_uses_training_weekdays(spark):
     rec = spark.createDataFrame([(4, 0), (5, 1), (6, 1)], "day_of_week int, is_weekend int")
     out = live_plans.model_view(rec).collect()
     assert [(r.day_of_week, r.is_weekend) for r in out] == [(5, True), (6, True), (7, True)]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 300)), min_size=1, max_size=40),
+       st.integers(1, 9))
+def test_chunked_batch_state_equals_event_loop(spark, events, chunk):
+    from hourcast.operators.live_state import zone_state
+    rows = [(z, seq, H0 + h) for seq, (z, h) in enumerate(events)]
+    df = spark.createDataFrame(rows, "zone_id int, event_seq long, hour_index long")
+    got = {r.zone_id: r for r in zone_state(df, chunk=chunk).collect()}
+    for z in {z for z, _ in events}:
+        hist, open_h, count = naive([H0 + h for zz, h in events if zz == z])
+        r = got[z]
+        assert (list(r.history), r.open_hour, r.open_count) == (hist, open_h, count)
