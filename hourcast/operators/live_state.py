@@ -22,9 +22,18 @@ from pyspark.sql import functions as F
 HISTORY = 168
 
 
-def zone_state(accepted: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+STATE_COLUMNS = ["zone_id", "last_hour", "history", "open_hour", "open_count", "events", "late_events",
+                 "max_late_hours"]
+
+
+def zone_state(accepted: DataFrame, chunk: int = 1 << 20, initial: DataFrame | None = None) -> DataFrame:
     """``(zone_id, last_hour, history, open_hour, open_count, events, late_events,
-    max_late_hours)`` from accepted events ``(zone_id, event_seq, hour_index)``."""
+    max_late_hours)`` from accepted events ``(zone_id, event_seq, hour_index)``.
+
+    ``initial`` is the state before these events (same columns, one row per zone); its open
+    hour seeds the running maximum and its closed hours and open count are carried into the
+    new history. Zones without events keep their initial row.
+    """
     ev = accepted.select("zone_id", "event_seq", "hour_index", F.floor(F.col("event_seq") / chunk).alias("chunk"))
     local = Window.partitionBy("zone_id", "chunk").orderBy("event_seq")
     ev = ev.select("*",
@@ -35,6 +44,10 @@ def zone_state(accepted: DataFrame, chunk: int = 1 << 20) -> DataFrame:
         "zone_id", "chunk",
         F.max("_cmax").over(Window.partitionBy("zone_id").orderBy("chunk")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    if initial is not None:
+        seed = initial.select("zone_id", F.col("open_hour").alias("_seed"))
+        carry = (carry.join(seed, "zone_id", "left")
+                 .select("zone_id", "chunk", F.greatest("_carry", "_seed").alias("_carry")))
     ev = ev.join(carry, ["zone_id", "chunk"])
     credited = F.greatest("_rm", "_carry")
     before = F.greatest("_prev", "_carry")
@@ -48,13 +61,33 @@ def zone_state(accepted: DataFrame, chunk: int = 1 << 20) -> DataFrame:
         F.count_if("late").alias("late_events"),
         F.coalesce(F.max("late_by"), F.lit(0)).cast("long").alias("max_late_hours"))
     counts = ev.groupBy("zone_id", "credited").agg(F.count(F.lit(1)).alias("c"))
+    if initial is not None:
+        p = initial.alias("p")
+        per_zone = (per_zone.alias("b").join(p, "zone_id", "left").select(
+            "zone_id", F.greatest("b.open_hour", "p.open_hour").alias("open_hour"), "b.last_hour",
+            (F.col("b.events") + F.coalesce("p.events", F.lit(0))).alias("events"),
+            (F.col("b.late_events") + F.coalesce("p.late_events", F.lit(0))).alias("late_events"),
+            F.greatest("b.max_late_hours", F.coalesce("p.max_late_hours", F.lit(0))).alias("max_late_hours")))
+        touched = initial.join(per_zone.select("zone_id"), "zone_id", "left_semi")
+        old_closed = touched.select("zone_id", F.posexplode("history").alias("i", "c")).where(F.col("c") > 0)
+        old_closed = old_closed.join(initial.select("zone_id", "open_hour"), "zone_id").select(
+            "zone_id", (F.col("open_hour") - HISTORY + F.col("i")).alias("credited"), "c")
+        old_open = touched.select("zone_id", F.col("open_hour").alias("credited"), F.col("open_count").alias("c"))
+        counts = (counts.unionByName(old_closed).unionByName(old_open)
+                  .groupBy("zone_id", "credited").agg(F.sum("c").cast("long").alias("c")))
     near = (counts.join(per_zone.select("zone_id", "open_hour"), "zone_id")
             .where(F.col("credited") >= F.col("open_hour") - HISTORY))
     closed = near.groupBy("zone_id").agg(
         F.map_from_entries(F.collect_list(F.struct("credited", "c"))).alias("_m"))
     hist = F.transform(F.sequence(F.lit(HISTORY), F.lit(1), F.lit(-1)),
                        lambda n: F.coalesce(F.element_at(F.col("_m"), F.col("open_hour") - n), F.lit(0).cast("long")))
-    return (per_zone.join(closed, "zone_id")
-            .select(F.col("zone_id").cast("int").alias("zone_id"), "last_hour", hist.alias("history"),
-                    "open_hour", F.coalesce(F.element_at("_m", F.col("open_hour")), F.lit(0)).cast("long").alias("open_count"),
-                    "events", "late_events", "max_late_hours"))
+    new = (per_zone.join(closed, "zone_id")
+           .select(F.col("zone_id").cast("int").alias("zone_id"), F.col("last_hour").cast("long").alias("last_hour"),
+                   hist.alias("history"), F.col("open_hour").cast("long").alias("open_hour"),
+                   F.coalesce(F.element_at("_m", F.col("open_hour")), F.lit(0)).cast("long").alias("open_count"),
+                   F.col("events").cast("long").alias("events"), F.col("late_events").cast("long").alias("late_events"),
+                   F.col("max_late_hours").cast("long").alias("max_late_hours")))
+    if initial is None:
+        return new
+    idle = initial.join(new.select("zone_id"), "zone_id", "left_anti").select(*STATE_COLUMNS)
+    return new.unionByName(idle)

@@ -1,11 +1,21 @@
 """The live feature job on Structured Streaming.
 
 ``trip_events`` (a topic of JSON messages) is read as a stream from the earliest offset;
-undecodable messages go to a rejects sink; accepted events are shuffled on the zone into
-a keyed state function (:mod:`hourcast.streaming.state`) whose per-batch output is upserted
-into a feature store folder, one sub-folder per micro-batch id, so a replayed batch
-overwrites itself. The latest record per zone is the one from the highest batch id. State
-and source offsets are checkpointed together; a restarted job continues from them.
+undecodable messages go to a rejects sink; accepted events advance a per-zone state that is
+upserted into a feature store folder, one sub-folder per micro-batch id, so a replayed batch
+overwrites itself. The latest record per zone is the one from the highest batch id.
+
+Two state modes give the same rows:
+
+- ``"table"`` (default): each micro-batch runs the chunked prefix scan of
+  :mod:`hourcast.operators.live_state` seeded with the previous batch's full snapshot, and
+  writes the new full snapshot. Everything is built-in Spark, and no zone's events are
+  gathered in one task, however hot the zone. The checkpoint holds the source offsets; the
+  state is the snapshot of batch ``N - 1``, so a replayed batch ``N`` recomputes the same rows.
+- ``"keyed"``: events are shuffled on the zone into ``applyInPandasWithState``
+  (:mod:`hourcast.streaming.state`); state and offsets are checkpointed together, and each
+  batch writes the zones it touched. One zone's events of a micro-batch meet in one call,
+  so micro-batches must be bounded.
 """
 
 from __future__ import annotations
@@ -20,6 +30,7 @@ from hourcast.functions.metrics import clip_at_zero, serving_round
 from hourcast.functions.payload import decode_trip_event
 from hourcast.functions.time import from_hour_index, hour_index
 from hourcast.operators.features import LIVE_RECORD_COLUMNS, snapshot_from_history
+from hourcast.operators.live_state import STATE_COLUMNS, zone_state
 from hourcast.sources.tables import EVENT_SCHEMA
 from hourcast.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, update_zone
 
@@ -108,8 +119,15 @@ def feature_records(state: DataFrame) -> DataFrame:
     return snapshot_from_history(with_bucket).select(*LIVE_RECORD_COLUMNS)
 
 
+def previous_state(spark: SparkSession, paths: LivePaths, batch_id: int) -> DataFrame | None:
+    """Full state snapshot written by micro-batch ``batch_id - 1`` (none before the first)."""
+    if batch_id == 0:
+        return None
+    return spark.read.parquet(f"{paths.store}/batch_id={batch_id - 1}").select(*STATE_COLUMNS)
+
+
 def run_live_job(spark: SparkSession, source: str, paths: LivePaths, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, scorer=None) -> None:
+                 max_files_per_trigger: int | None = None, scorer=None, state_mode: str = "table") -> None:
     """Process every event available now, then stop. Rerunning continues from the checkpoints.
 
     ``scorer`` (a function of a feature DataFrame returning ``zone_id, bucket, predicted``)
@@ -118,6 +136,11 @@ def run_live_job(spark: SparkSession, source: str, paths: LivePaths, glob: str |
     """
     events = read_event_stream(spark, source, glob, max_files_per_trigger)
 
+    def advance_table(batch: DataFrame, batch_id: int) -> None:
+        rows = accepted(batch).select("zone_id", "event_seq", hour_index("hour").alias("hour_index"))
+        state = zone_state(rows, initial=previous_state(spark, paths, batch_id))
+        store_states(state, batch_id)
+
     def store_states(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.store, batch_id)
         if scorer is not None:
@@ -129,8 +152,14 @@ def run_live_job(spark: SparkSession, source: str, paths: LivePaths, glob: str |
     def store_hourly(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.hourly, batch_id)
 
-    state_q = (zone_state_stream(events).writeStream.outputMode("update").foreachBatch(store_states)
-               .option("checkpointLocation", paths.checkpoint("state")).trigger(availableNow=True).start())
+    if state_mode == "table":
+        state_writer = events.writeStream.foreachBatch(advance_table)
+    elif state_mode == "keyed":
+        state_writer = zone_state_stream(events).writeStream.outputMode("update").foreachBatch(store_states)
+    else:
+        raise ValueError(f"unknown state_mode {state_mode!r}")
+    state_q = (state_writer.option("checkpointLocation", paths.checkpoint("state"))
+               .trigger(availableNow=True).start())
     reject_q = (rejected(events).writeStream.format("parquet").option("path", paths.rejects)
                 .option("checkpointLocation", paths.checkpoint("rejects")).trigger(availableNow=True).start())
     hourly = accepted(events).groupBy("zone_id", "hour").agg(F.count(F.lit(1)).alias("events"))

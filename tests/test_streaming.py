@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -139,14 +140,15 @@ def _final(spark, paths):
     return sorted(tuple(r) for r in live.feature_records(live.state_snapshot(spark, paths)).collect())
 
 
-def test_stream_restart_continues_from_checkpoint(spark, scratch):
+@pytest.mark.parametrize("mode", ["table", "keyed"])
+def test_stream_restart_continues_from_checkpoint(spark, scratch, mode):
     _events(spark, scratch, _msgs(0, FIRST), "part-0")
     restarted = live.LivePaths(f"{scratch}/restart")
-    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1)
+    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1, state_mode=mode)
     _events(spark, scratch, _msgs(100, SECOND), "part-1")
-    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1)
+    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1, state_mode=mode)
     once = live.LivePaths(f"{scratch}/once")
-    live.run_live_job(spark, f"{scratch}/topic", once)
+    live.run_live_job(spark, f"{scratch}/topic", once, state_mode=mode)
     assert _final(spark, restarted) == _final(spark, once)
     rec = {r.zone_id: r for r in live.feature_records(live.state_snapshot(spark, once)).collect()}
     z7 = rec[7]
@@ -193,3 +195,13 @@ def test_chunked_batch_state_equals_event_loop(spark, events, chunk):
         hist, open_h, count = naive([H0 + h for zz, h in events if zz == z])
         r = got[z]
         assert (list(r.history), r.open_hour, r.open_count) == (hist, open_h, count)
+
+
+def test_state_modes_agree_on_the_topic(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    finals = []
+    for mode in ("table", "keyed"):
+        paths = live.LivePaths(f"{scratch}/{mode}")
+        live.run_live_job(spark, data_dir, paths, glob="trip_events.parquet", state_mode=mode)
+        finals.append(sorted(tuple(r) for r in live.state_snapshot(spark, paths).drop("batch_id").collect()))
+    assert finals[0] == finals[1]
