@@ -191,3 +191,13 @@ def test_zone_record_and_display(spark):
         serving.zone_record(snap, 4)
     d = serving.display_columns(snap).first()
     assert (d.bucket_iso, d.clock, d.data_clock) == ("2024-03-10T02:00:00", "02:00", T(2024, 3, 10, 1))
+
+
+def test_zone_csv_with_padded_headers(spark, scratch):
+    from hourcast.sources.tables import read_zone_csv
+    # A made-up zone list in the delivered CSV layout, headers padded with blanks.
+    with open(f"{scratch}/zones.csv", "w") as f:
+        f.write(" LocationID , Borough ,Zone \n1,Alpha,North Gate\n2,Beta,Old Pier\n")
+    zones = read_zone_csv(spark, f"{scratch}/zones.csv")
+    labels = {r.zone_id: r.label for r in serving.zone_labels(zones).collect()}
+    assert labels == {1: "North Gate (Alpha)", 2: "Old Pier (Beta)"}
