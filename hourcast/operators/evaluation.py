@@ -85,7 +85,3 @@ def zone_error_report(scored_test: DataFrame, table: DataFrame, predicted: str =
     out = m.join(vol, "zone_id", "left")
     rank = F.row_number().over(Window.orderBy(F.desc("rmse"), F.asc("zone_id")))
     return out.withColumn("error_rank", rank.cast("int"))
-
-
-def overall_metrics(scored: DataFrame, predicted: str = "predicted") -> DataFrame:
-    return scored.agg(F.count(F.lit(1)).alias("rows"), *error_aggregates("trip_count", predicted))

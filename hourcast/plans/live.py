@@ -115,10 +115,6 @@ def zone_comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.comparison_series(busiest, snap, history)
 
 
-def received_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_events(spark, data_dir)
-
-
 def model_view(records: DataFrame) -> DataFrame:
     """Live records in the model's input convention: the live path numbers weekdays from
     Monday = 0 with a Saturday-Sunday weekend, the offline table ISO 1-7 with Friday-Sunday."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Pickup zones that can be counted: the zone list numbers them 1..263; 264 is "unknown"
 # and 265 "outside the service area".
@@ -18,7 +18,6 @@ MODEL_FEATURES = (
 
 # Lags (hours) carried by the live feature record.
 LIVE_LAGS = (1, 2, 3, 4, 5, 6, 12, 168)
-LIVE_HISTORY_HOURS = 168
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,8 @@ class FeatureSpec:
     excluded; ``stds``: trailing sample standard deviations; ``weekday_base``: 1 gives ISO
     Monday = 1 .. Sunday = 7 (is_weekend = Friday..Sunday, as the offline table has it),
     0 gives Monday = 0 (is_weekend = Saturday, Sunday); ``warmup``: "drop" removes rows
-    whose features need hours before the series starts, "zero" treats those hours as 0.
+    whose features need hours before the series starts, "zero" treats those hours as 0, and
+    any other value keeps those rows with their null features.
     """
 
     lags: tuple[int, ...] = (1, 2, 3, 6, 12, 168)
@@ -68,17 +68,3 @@ class FeatureSpec:
 
 DEFAULT_SPEC = FeatureSpec()
 CANDIDATE_SPEC = DEFAULT_SPEC.with_lags(24)
-
-
-@dataclass(frozen=True)
-class TableColumns:
-    """Column order of the stored feature tables."""
-
-    base: tuple[str, ...] = field(default=(
-        "zone_id", "time_bucket", "trip_count", "hour_of_day", "day_of_week", "is_weekend",
-        "lag_1", "lag_2", "lag_3", "lag_6", "lag_12", "lag_168", "rolling_mean_3",
-        "rolling_mean_6", "rolling_mean_12", "rolling_std_6", "hour_sin", "hour_cos"))
-
-
-FEATURE_TABLE_COLUMNS = list(TableColumns().base)
-CANDIDATE_TABLE_COLUMNS = FEATURE_TABLE_COLUMNS + ["lag_24"]

@@ -201,3 +201,19 @@ def test_zone_csv_with_padded_headers(spark, scratch):
     zones = read_zone_csv(spark, f"{scratch}/zones.csv")
     labels = {r.zone_id: r.label for r in serving.zone_labels(zones).collect()}
     assert labels == {1: "North Gate (Alpha)", 2: "Old Pier (Beta)"}
+
+
+def test_published_messages_arrive_hour_by_hour(spark, scratch):
+    import glob
+    import json as _json
+    from hourcast.plans import reports
+    f = "trips_2024-01.parquet"
+    rows = [(i, f, T(2024, 1, 1 + (i * 7) % 5, (i * 5) % 24, i % 60), 1 + i % 9) for i in range(60)]
+    _write_trips(spark, scratch, rows)
+    progress = reports.publish_trip_events(spark, scratch, f"{scratch}/published").orderBy("hour").collect()
+    times = []
+    for part in sorted(glob.glob(f"{scratch}/published/part-*")):
+        with open(part) as fh:
+            times += [_json.loads(line)["timestamp"][:13] for line in fh]
+    assert len(times) == 60 and times == sorted(times)
+    assert progress[-1].published == 60
