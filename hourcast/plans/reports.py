@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from hourcast.functions.payload import encode_trip_event
 from hourcast.operators import audit, cleaning, evaluation, features, panel, serving, trials
 from hourcast.plans import offline
+from hourcast.session import ensure_checkpoint_dir
 from hourcast.sources.tables import read_prediction_log, read_requests, read_trials, read_trips, read_zones
 from hourcast.spec import DEFAULT_SPEC
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a plan over the panel (not stored)."""
-    return features.feature_table(offline.demand_panel(spark, data_dir), DEFAULT_SPEC)
+    """The feature table, checkpointed to the shared folder: the split cutoff and the report
+    that follows it both read the stored rows instead of recomputing the windows."""
+    ensure_checkpoint_dir(spark)
+    return features.feature_table(offline.demand_panel(spark, data_dir), DEFAULT_SPEC).checkpoint()
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
