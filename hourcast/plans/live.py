@@ -156,3 +156,23 @@ def live_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return (live.feature_records(state)
             .join(state.select("zone_id", "history", from_hour_index("open_hour").alias("open_bucket"),
                                "open_count", "events", "late_events", "max_late_hours"), "zone_id"))
+
+
+def forecast_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast request's zones in request order (repeats kept) with the demand model's
+    prediction on the zone's live record, clipped at 0 and rounded for serving; a zone with
+    no live record is flagged as missing, a bad token has a null zone."""
+    from hourcast.functions.metrics import serving_round
+    from hourcast.models import learner
+    from hourcast.plans import modeling
+    from hourcast.sources.tables import read_requests
+    from hourcast.spec import MODEL_FEATURES
+
+    model, _ = modeling.demand_model(spark, data_dir)
+    snap = model_view(live_zone_features(spark, data_dir)).withColumnRenamed("bucket", "time_bucket")
+    scored = learner.score(model, snap, MODEL_FEATURES).select(
+        "zone_id", F.col("time_bucket").alias("bucket"), serving_round("predicted").alias("predicted_trip_count"))
+    parsed = serving.parse_request(read_requests(spark, data_dir))
+    return (parsed.join(scored, "zone_id", "left")
+            .select("request_id", "position", "token", "zone_id", "bucket", "predicted_trip_count",
+                    F.col("predicted_trip_count").isNotNull().alias("found")))
