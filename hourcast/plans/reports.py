@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.payload import encode_trip_event
-from hourcast.operators import audit, cleaning, evaluation, features, panel, serving, trials
+from hourcast.operators import audit, cleaning, evaluation, features, serving, trials
 from hourcast.plans import offline
 from hourcast.session import ensure_checkpoint_dir
 from hourcast.sources.tables import read_prediction_log, read_requests, read_trials, read_trips, read_zones

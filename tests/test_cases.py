@@ -4,11 +4,10 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import ntz_literal
-from hourcast.operators import cleaning, evaluation, features, panel, serving
+from hourcast.operators import cleaning, evaluation, features, serving
 from hourcast.plans import offline
 from hourcast.spec import DEFAULT_SPEC, FeatureSpec
 
