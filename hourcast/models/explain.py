@@ -202,6 +202,7 @@ def mean_abs(shap: DataFrame) -> DataFrame:
 
 def low_importance(mean_abs_df: DataFrame, q: float = 0.25) -> DataFrame:
     """Inputs at or below the ``q`` percentile (linear interpolation) of mean |SHAP|."""
-    thr = mean_abs_df.agg(F.percentile("mean_abs_shap", q).alias("threshold"))
-    return (mean_abs_df.join(F.broadcast(thr)).where(F.col("mean_abs_shap") <= F.col("threshold"))
+    thr = mean_abs_df.agg(F.lit(1).alias("_k"), F.percentile("mean_abs_shap", q).alias("threshold"))
+    return (mean_abs_df.withColumn("_k", F.lit(1)).join(F.broadcast(thr), "_k")
+            .where(F.col("mean_abs_shap") <= F.col("threshold"))
             .select("feature", "mean_abs_shap", "threshold"))
