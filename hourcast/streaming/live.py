@@ -20,6 +20,7 @@ Two state modes give the same rows:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ from hourcast.operators.live_state import STATE_COLUMNS, zone_state
 from hourcast.sources.tables import EVENT_SCHEMA
 from hourcast.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, update_zone
 
+# Marks a feature-store batch that holds every zone's state, not only the zones it touched.
+FULL_SNAPSHOT = "full_snapshot"
+
 
 
 def read_event_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -107,8 +111,19 @@ def latest_per_key(spark: SparkSession, target: str, keys: list[str]) -> DataFra
     return stored.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*")
 
 
+def _newest_batch(stored: DataFrame) -> int:
+    ids = [int(m.group(1)) for f in stored.inputFiles() if (m := re.search(r"batch_id=(\d+)", f))]
+    return max(ids)
+
+
 def state_snapshot(spark: SparkSession, paths: LivePaths) -> DataFrame:
-    """Final state per zone from the feature store."""
+    """Final state per zone from the feature store. A store of full snapshots (table mode)
+    is read from its newest batch folder only; a store of per-batch updates (keyed mode)
+    takes each zone's row from the highest batch id."""
+    stored = spark.read.parquet(paths.store)
+    if FULL_SNAPSHOT in stored.columns:
+        newest = spark.read.parquet(f"{paths.store}/batch_id={_newest_batch(stored)}")
+        return newest.select(*STATE_COLUMNS)
     return latest_per_key(spark, paths.store, ["zone_id"])
 
 
@@ -139,15 +154,20 @@ def run_live_job(spark: SparkSession, source: str, paths: LivePaths, glob: str |
     def advance_table(batch: DataFrame, batch_id: int) -> None:
         rows = accepted(batch).select("zone_id", "event_seq", hour_index("hour").alias("hour_index"))
         state = zone_state(rows, initial=previous_state(spark, paths, batch_id))
-        store_states(state, batch_id)
+        _write_batch(state.withColumn(FULL_SNAPSHOT, F.lit(True)), paths.store, batch_id)
+        if scorer is not None:
+            written = spark.read.parquet(f"{paths.store}/batch_id={batch_id}").select(*STATE_COLUMNS)
+            score_round(feature_records(written), batch_id)
+
+    def score_round(snapshot: DataFrame, batch_id: int) -> None:
+        preds = scorer(snapshot).select(
+            "zone_id", "bucket", serving_round(clip_at_zero("predicted")).alias("predicted_trip_count"))
+        _write_batch(preds, paths.predictions, batch_id)
 
     def store_states(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.store, batch_id)
         if scorer is not None:
-            snapshot = feature_records(state_snapshot(spark, paths))
-            preds = scorer(snapshot).select(
-                "zone_id", "bucket", serving_round(clip_at_zero("predicted")).alias("predicted_trip_count"))
-            _write_batch(preds, paths.predictions, batch_id)
+            score_round(feature_records(state_snapshot(spark, paths)), batch_id)
 
     def store_hourly(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.hourly, batch_id)
