@@ -167,5 +167,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     base = F.filter("personal_data", lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("personal_data", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in KINDS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{k}") for k, others in zip(KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("personal_data")).alias("spans"))

@@ -1,9 +1,10 @@
+import hashlib
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourcast.llm.personal_data import entities, find_personal_data, mask_personal_data
+from hourcast.llm.personal_data import KINDS, entities, find_personal_data, mask_personal_data, personal_data_report
 
 
 def luhn(digits):
@@ -47,3 +48,12 @@ def test_revealing_words(spark):
     assert "Zelda" not in rows[0].text and "<email>" in rows[0].text and rows[0].text == rows[12].text
     assert rows[8].text == "Monday plans" and rows[9].text is None and rows[10].text == "" and rows[13].text == "x" * 100_000
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_report_equals_plain_patterns(spark, data_root):
+    docs = {(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
+    expected = sorted((i, *(sum(k == kind for k, *_ in found) for kind in KINDS), hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in found).encode()).hexdigest())
+                      for i, text in docs for found in [plain_entities(text or "")])
+    rows = personal_data_report(spark, f"{data_root}/odd").distinct().collect()
+    assert sorted(tuple(r)[:6] for r in rows) == expected
+    assert sum(r.n_email for r in rows) > 5
