@@ -71,11 +71,11 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def entity_contexts(docs: DataFrame) -> DataFrame:
-    """``entity, context``: each entity's value and the words around it, for every mention."""
+    """``text_key, entity, context``: each entity's value and the words around it, for every mention."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for key, text in zip(batch["text_key"], batch["text"], strict=True):
                 spans = entities(text or "")
                 if spans:
                     masked = list(text)
@@ -86,22 +86,25 @@ def entity_contexts(docs: DataFrame) -> DataFrame:
                     # The outermost words may be cut, so they don't count.
                     before = masked[max(0, start - CONTEXT_CHARS):start].split(" ")[1 if start > CONTEXT_CHARS else 0:]
                     after = masked[stop:stop + CONTEXT_CHARS].split(" ")[:-1 if stop + CONTEXT_CHARS < len(text) else None]
-                    rows.append((f"{kind}:{text[start:stop]}", " ".join(before + after)))
-            yield pd.DataFrame(rows, columns=["entity", "context"])
+                    rows.append((key, f"{kind}:{text[start:stop]}", " ".join(before + after)))
+            yield pd.DataFrame(rows, columns=["text_key", "entity", "context"])
 
-    return docs.select("text").mapInPandas(run, "entity string, context string")
+    return docs.select(F.xxhash64("text").alias("text_key"), "text").mapInPandas(run, "text_key long, entity string, context string")
 
 
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``text_key, words``: for each text with revealing words, those words and the bits they hide."""
-    near = entity_contexts(docs).select(
-        F.xxhash64("entity").alias("entity"), F.xxhash64("context").alias("context"),
-        F.explode(F.array_distinct(F.split("context", WORD_BREAK))).alias("word"))
-    pairs = (near.where(F.col("word").rlike(r"^\p{Lu}|\p{N}"))
+    near = stored(entity_contexts(docs), "entity-contexts").select(
+        "text_key", F.xxhash64("entity").alias("entity"), F.xxhash64("context").alias("context"),
+        F.explode(F.array_distinct(F.split("context", WORD_BREAK))).alias("word")).where(F.col("word").rlike(r"^\p{Lu}|\p{N}"))
+    # A word has at least as many mentions as there are texts with it, so many texts clear it early.
+    texts = near.groupBy("word", "text_key").agg(F.lit(1)).groupBy("word").agg(F.count("*").alias("texts"))
+    pairs = (near
              .groupBy("entity", "word", "context").agg(F.count("*").alias("mentions"))
              .groupBy("entity", "word").agg(F.sum("mentions").alias("mentions"), F.count("*").alias("contexts"))
              .where(F.col("contexts") >= LEAST_CONTEXTS)
-             .groupBy("word").agg(F.max("mentions").alias("near_one")))
+             .groupBy("word").agg(F.max("mentions").alias("near_one"))
+             .join(texts, "word").where(F.col("near_one") > F.col("texts") * 2 ** -GENERALISE_BITS).drop("texts"))
     suspects = stored(pairs, "suspect-words")
     words = docs.where(F.col("text").isNotNull()).select(
         F.xxhash64("text").alias("text_key"), F.explode(F.split("text", WORD_BREAK)).alias("word"))

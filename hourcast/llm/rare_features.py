@@ -24,8 +24,8 @@ FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
 ENTROPIES = 1024
 #: Bytes handled at once; longer texts are handled whole.
-CHUNK_BYTES = 2_000_000
-LANE = 512
+CHUNK_BYTES = 500_000
+LANE = 256
 
 _SCALE = 1024
 _CLOGC = np.round(np.arange(WINDOW + 1) * np.log2(np.maximum(1, np.arange(WINDOW + 1))) * _SCALE).astype(np.int64)
