@@ -202,7 +202,7 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
 
     ``text_key`` is ``xxhash64(text)``, ``class_key`` the same for all texts that links connect, and
     ``n_links`` the number of other documents, copies included, at SIMILAR or above."""
-    texts = stored(signed_texts(docs), "signed-texts")
+    texts = stored(signed_texts(docs), "signed-texts", "text_key")
     rounds, done, deeper = [], None, None
     for depth in DEPTHS:
         meeting = stored(_meeting(texts, depth, done), "meeting-texts")
