@@ -37,7 +37,9 @@ def decode_trip_event(payload) -> Column:
     error that would stop the stream.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(p, "zone_id string, timestamp string")
+    # The parser stops after the first value; as the only item of a list, a message with more text fails.
+    whole = (F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1) & p.rlike(r"\}\s*$")
+    parsed = F.when(whole, F.from_json(p, "zone_id string, timestamp string", {"allowSingleQuotes": "false"}))
     ztext = parsed["zone_id"]
     ttext = parsed["timestamp"]
     zone = F.when(ztext.rlike(INTEGER_NUMERAL), ztext.try_cast("int"))

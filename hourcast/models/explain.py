@@ -14,9 +14,7 @@ over subsets is evaluated as a polynomial per leaf, vectorised over all rows of
 
 from __future__ import annotations
 
-import glob
 import math
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,16 +26,9 @@ from pyspark.sql import functions as F
 from hourcast.models.learner import RAW, prepare
 
 
-def _gbt_stage_dir(model_path: str) -> str:
-    found = sorted(glob.glob(os.path.join(model_path, "stages", "*GBTRegressor*")))
-    if not found:
-        raise FileNotFoundError(f"no boosted-tree stage under {model_path}")
-    return found[0]
-
-
 def node_table(spark: SparkSession, model_path: str) -> DataFrame:
     """``(tree, id, prediction, cover, gain, left, right, feature, split_values, n_categories)``."""
-    nodes = spark.read.parquet(os.path.join(_gbt_stage_dir(model_path), "data"))
+    nodes = spark.read.parquet(f"{model_path}/stages/*GBTRegressor*/data")
     return nodes.select(
         F.col("treeID").alias("tree"), "nodeData.id", "nodeData.prediction",
         F.element_at("nodeData.impurityStats", 1).alias("cover"), "nodeData.gain",

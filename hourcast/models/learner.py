@@ -6,10 +6,10 @@ halved because MLlib's squared loss fits trees to twice the residual; feature fr
 becomes the per-node feature subset; bagging fraction the subsampling rate. L1/L2 leaf
 penalties and the bagging period have no MLlib counterpart and are carried but unused.
 
-Early stopping: one fit of the full round budget, the evaluation error after every
-round from ``evaluateEachIteration`` (one distributed pass), then a patience rule picks
-the best round, and the model is refitted with exactly that many rounds (fits with the
-same seed grow the same leading trees).
+Early stopping: trees are grown until the evaluation error has not fallen for ``patience``
+rounds. A first fit grows ``FIRST_ROUNDS`` trees; while the rule has not stopped it, the next
+fit grows twice as many (fits with the same seed grow the same leading trees). The model then
+keeps its trees up to the best round.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.metrics import clip_at_zero
@@ -31,6 +31,7 @@ from hourcast.spec import MODEL_FEATURES
 LABEL = "trip_count"
 RAW = "raw_prediction"
 ZONE_INDEX = "zone_id_index"
+FIRST_ROUNDS = 64
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,6 @@ class TreeSettings:
     reg_lambda: float = 4.80759
     seed: int = 42
     patience: int = 50
-    # Upper bound on boosting rounds per fit, a compute budget below n_estimators.
-    round_budget: int | None = None
-
-    def rounds(self) -> int:
-        return self.n_estimators if self.round_budget is None else max(1, min(self.n_estimators, self.round_budget))
 
     def max_depth(self) -> int:
         return min(30, max(1, math.ceil(math.log2(max(2, self.num_leaves)))))
@@ -60,9 +56,6 @@ class TreeSettings:
     def key(self) -> str:
         return hashlib.sha1(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:12]
 
-    def with_budget(self, budget: int | None) -> "TreeSettings":
-        return replace(self, round_budget=budget)
-
     def regressor(self, rounds: int, max_bins: int) -> GBTRegressor:
         return GBTRegressor(
             featuresCol="features", labelCol=LABEL, predictionCol=RAW, lossType="squared",
@@ -132,17 +125,32 @@ def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATU
     if "zone_id" in feature_cols and indexer is None:
         indexer = zone_indexer(train)
     tr = prepare(train, feature_cols)
-    rounds = settings.rounds()
-    model = build_pipeline(feature_cols, settings, rounds, indexer).fit(tr)
     if evaluation is None:
-        return FitResult(model, feature_cols, rounds, rounds, float("nan"), [])
-    assembled = PipelineModel(model.stages[:-1]).transform(prepare(evaluation, feature_cols))
-    mse = model.stages[-1].evaluateEachIteration(assembled, "squared")
-    curve = [math.sqrt(max(0.0, e)) for e in mse]
-    rounds_run, best = patience_stop(curve, settings.patience)
-    if best < rounds:
-        model = build_pipeline(feature_cols, settings, best, indexer).fit(tr)
-    return FitResult(model, feature_cols, rounds_run, best, curve[best - 1], curve)
+        model = build_pipeline(feature_cols, settings, settings.n_estimators, indexer).fit(tr)
+        return FitResult(model, feature_cols, settings.n_estimators, settings.n_estimators, float("nan"), [])
+    ev, rounds = prepare(evaluation, feature_cols), min(FIRST_ROUNDS, settings.n_estimators)
+    while True:
+        model = build_pipeline(feature_cols, settings, rounds, indexer).fit(tr)
+        assembled = PipelineModel(model.stages[:-1]).transform(ev)
+        curve = [math.sqrt(max(0.0, e)) for e in model.stages[-1].evaluateEachIteration(assembled, "squared")]
+        rounds_run, best = patience_stop(curve, settings.patience)
+        if rounds_run == best + settings.patience or rounds == settings.n_estimators:
+            break
+        rounds = min(2 * rounds, settings.n_estimators)
+    model = PipelineModel([*model.stages[:-1], leading_trees(model.stages[-1], best)])
+    return FitResult(model, feature_cols, rounds_run, best, curve[best - 1], curve[:rounds_run])
+
+
+def leading_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model after its first ``rounds`` boosting rounds."""
+    gateway = SparkSession.active().sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds])):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    short = regression.GBTRegressionModel(model.uid, trees, weights)
+    return GBTRegressionModel(short).setFeaturesCol("features").setPredictionCol(RAW)
 
 
 def score(model: PipelineModel, rows: DataFrame, feature_cols=MODEL_FEATURES, keys=("zone_id", "time_bucket"),

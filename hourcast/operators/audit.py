@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hourcast.functions.time import ntz_literal
 
 from hourcast.operators.cleaning import TimeRange, file_month, valid_zone
-from hourcast.operators.joins import bounded_broadcast
 
 
 def duplicate_trips(trips_full: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def source_file_profile(trips: DataFrame, rng: TimeRange) -> DataFrame:
 
 def borough_hourly(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """Hourly pickups and active zones per borough (null borough: unknown or unnamed)."""
-    dim = bounded_broadcast(zones.select(F.col("location_id").cast("int").alias("zone_id"), "borough"))
+    dim = zones.select(F.col("location_id").cast("int").alias("zone_id"), "borough")
     return (counts.join(dim, "zone_id", "left")
             .groupBy("borough", "time_bucket")
             .agg(F.sum("trip_count").cast("long").alias("trips"), F.count(F.lit(1)).alias("zones")))

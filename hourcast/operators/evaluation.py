@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hourcast.functions.time import ntz_literal
 
 from hourcast.functions.metrics import error_aggregates
-from hourcast.operators.joins import bounded_broadcast
 
 HOLDOUT = dt.timedelta(days=14)
 
@@ -53,7 +52,7 @@ def expanding_folds(train: DataFrame, n_folds: int = 5) -> DataFrame:
     offsets = offsets.select("time_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_total")
     rank = F.row_number().over(Window.partitionBy("time_bucket").orderBy("zone_id")) - 1
     pos = (train.select("zone_id", "time_bucket", rank.alias("_r"))
-           .join(bounded_broadcast(offsets), "time_bucket")
+           .join(offsets, "time_bucket")
            .select("zone_id", "time_bucket", (F.col("_offset") + F.col("_r")).cast("long").alias("position"),
                    "_total"))
     n, t = F.col("_total"), F.floor(F.col("_total") / (n_folds + 1))

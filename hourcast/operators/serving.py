@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hourcast.functions.metrics import error_aggregates
 from hourcast.functions.time import add_hours, hours_between
 from hourcast.operators.cleaning import valid_zone
-from hourcast.operators.joins import bounded_broadcast
 from hourcast.spec import LIVE_LAGS
 
 HISTORY_BUCKETS = 8
@@ -74,7 +73,7 @@ def top_predicted(latest: DataFrame, zones: DataFrame, k: int = 30) -> DataFrame
     with the zone name or, when the zone is unknown, its id as text."""
     top = (latest.where(valid_zone("zone_id"))
            .orderBy(F.desc("predicted_trip_count"), F.asc("zone_id")).limit(k))
-    names = bounded_broadcast(zones.select(F.col("location_id").cast("int").alias("zone_id"), "zone_name"))
+    names = zones.select(F.col("location_id").cast("int").alias("zone_id"), "zone_name")
     rank = F.row_number().over(Window.orderBy(F.desc("predicted_trip_count"), F.asc("zone_id")))
     return (top.join(names, "zone_id", "left")
             .select(rank.cast("int").alias("rank"), "zone_id", "predicted_trip_count",
@@ -93,8 +92,8 @@ def busiest_recent(snapshot: DataFrame, zones: DataFrame, k: int = 9) -> DataFra
     top = (snapshot.where(valid_zone("zone_id"))
            .select("zone_id", recent_average(snapshot).alias("recent_avg"))
            .orderBy(F.desc("recent_avg"), F.asc("zone_id")).limit(k))
-    names = bounded_broadcast(zones.select(F.col("location_id").cast("int").alias("zone_id"),
-                                           F.col("zone_name").alias("label")))
+    names = zones.select(F.col("location_id").cast("int").alias("zone_id"),
+                                           F.col("zone_name").alias("label"))
     return top.join(names, "zone_id", "inner").select("zone_id", "recent_avg", "label")
 
 

@@ -60,13 +60,14 @@ def parameter_importance(trials: DataFrame, bins: int = 4) -> DataFrame:
     binned = binned.withColumn("_mean", F.avg("cv_rmse").over(by_param)).withColumn("_n", F.count(F.lit(1)).over(by_param))
     per_bin = (binned.groupBy("study_id", "parameter", "_bin")
                .agg(F.count(F.lit(1)).alias("nb"), F.avg("cv_rmse").alias("mb"), F.first("_mean").alias("m"),
-                    F.first("_n").alias("n")))
+                    F.first("_n").alias("n"), F.min("cv_rmse").alias("low"), F.max("cv_rmse").alias("high")))
     between = (per_bin.groupBy("study_id", "parameter")
                .agg((F.sum(F.col("nb") * (F.col("mb") - F.col("m")) ** 2) / F.first("n")).alias("raw"),
-                    F.first("n").alias("n")))
+                    F.min("low").alias("low"), F.max("high").alias("high")))
     total = Window.partitionBy("study_id")
     s = F.sum("raw").over(total)
-    share = F.when((F.col("n") >= 2) & (s > 1e-15), F.col("raw") / s).otherwise(F.lit(0.0))
+    # If scores vary but no parameter explains them, all explain them equally.
+    share = F.when(F.col("low") == F.col("high"), 0.0).when(s > 0, F.col("raw") / s).otherwise(1 / len(PARAMETERS))
     scored = between.select("study_id", "parameter", share.alias("importance"))
     # Studies with no complete trial still report nine zeros.
     studies = trials.select("study_id").distinct()

@@ -7,34 +7,29 @@ calling again continues from those checkpoints, so views read a consistent store
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import from_hour_index
 from hourcast.operators import serving
 from hourcast.session import store_dir
-from hourcast.sources.tables import TRIP_EVENTS, read_events, read_prediction_log, read_zones
+from hourcast.sources.tables import TRIP_EVENTS, oldest_file, read_events, read_prediction_log, read_zones, table_path
 from hourcast.streaming import live
 
-_runs: dict[tuple[str, str], live.LivePaths] = {}
-
 
 def live_paths(spark: SparkSession, data_dir: str, kind: str = "live") -> live.LivePaths:
-    """A fresh job folder per process and input folder (a new run id each time the process
-    starts); views in the same process share it. Pass explicit paths to :func:`run` to
-    continue a job across processes from its checkpoints."""
-    key = (data_dir, kind)
-    if key not in _runs:
-        _runs[key] = live.LivePaths(store_dir(spark, data_dir, f"{kind}-{uuid.uuid4().hex[:12]}"))
-    return _runs[key]
+    """The job folder of a topic; a restarted job finds its checkpoints there and goes on.
+
+    A topic grows by new files, so its oldest file tells it from another one at the same place."""
+    return live.LivePaths(store_dir(spark, data_dir, f"{kind}-{oldest_file(spark, data_dir, TRIP_EVENTS)}"))
 
 
 def run(spark: SparkSession, data_dir: str, scorer=None, paths: live.LivePaths | None = None) -> live.LivePaths:
     """Run (or continue) the live job over everything available in ``data_dir``."""
     paths = paths or live_paths(spark, data_dir)
-    live.run_live_job(spark, data_dir, paths, glob=f"{TRIP_EVENTS}.parquet", scorer=scorer)
+    # As a pattern, the path may be a file as well as a folder of files.
+    topic = table_path(data_dir, f"{{{TRIP_EVENTS}}}")
+    live.run_live_job(spark, topic, paths, scorer=scorer)
     return paths
 
 

@@ -4,10 +4,6 @@ Each function takes ``(spark, data_dir)``. The feature tables are built from the
 and stored first, so fits read Parquet instead of recomputing the windows. A trained model
 is saved below the shared folder under a key of its settings; jobs that need "the model"
 load it, and train and save it when it is missing.
-
-Round budgets: the standing configuration allows 1670 boosting rounds with 50 rounds of
-patience. On the registered jobs the rounds per fit are capped (``MODEL_ROUNDS``,
-``EXPERIMENT_ROUNDS``, ``SEARCH_ROUNDS``); every other setting is kept.
 """
 
 from __future__ import annotations
@@ -23,35 +19,48 @@ from hourcast.models import experiments, explain, learner, tuning
 from hourcast.operators import evaluation
 from hourcast.plans import offline
 from hourcast.session import store_dir
+from hourcast.sources.tables import TRIP_RECORDS, table_version
 from hourcast.spec import MODEL_FEATURES
 
-MODEL_ROUNDS = 20
-EXPERIMENT_ROUNDS = 10
-SEARCH_ROUNDS = 3
 SEARCH_TRIALS = 20
 SEARCH_SEED = 42
 SAMPLE_ROWS = 5000
 
-MODEL_SETTINGS = learner.REFERENCE_SETTINGS.with_budget(MODEL_ROUNDS)
+MODEL_SETTINGS = learner.REFERENCE_SETTINGS
 
 _memo: dict = {}
+_versions: dict[str, str] = {}
 _lock = threading.RLock()
 
 
-def _memoized(key, build):
+def _memoized(spark, key, build):
+    """``build()`` once per key and state of the trip files; ``key`` is ``(kind, data_dir, ...)``."""
+    version = table_version(spark, key[1], TRIP_RECORDS)
     with _lock:
+        if _versions.get(key[1], version) != version:
+            _forget(key[1])
+        _versions[key[1]] = version
         if key not in _memo:
             _memo[key] = build()
         return _memo[key]
 
 
+def _forget(data_dir: str) -> None:
+    """Drop every table, model and result that was derived from the folder."""
+    for key in [k for k in _memo if k[1] == data_dir]:
+        value = _memo.pop(key)
+        for item in value if isinstance(value, tuple) else (value,):
+            if isinstance(item, DataFrame):
+                item.unpersist()
+
+
 def split_tables(spark: SparkSession, data_dir: str, candidate: bool = False):
     """``(table, train, test)`` over the stored feature table, train and test persisted."""
     def build():
         table = offline.feature_frame(spark, data_dir, candidate)
         train, test = evaluation.train_test(table)
         return table, train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
-    return _memoized(("split", data_dir, candidate), build)
+    return _memoized(spark, ("split", data_dir, candidate), build)
 
 
 def model_path(spark: SparkSession, data_dir: str, settings: learner.TreeSettings = MODEL_SETTINGS) -> str:
@@ -74,7 +83,7 @@ def demand_model(spark: SparkSession, data_dir: str, settings: learner.TreeSetti
     with _lock:
         if retrain:
             _memo.pop(key, None)
-        return _memoized(key, lambda: _train(spark, data_dir, settings))
+        return _memoized(spark, key, lambda: _train(spark, data_dir, settings))
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +145,7 @@ def retrain_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     step("panel", lambda: offline.build_demand_panel(spark, data_dir).count())
     step("features", lambda: offline.build_features(spark, data_dir).count())
     with _lock:
-        for k in [k for k in _memo if k[1] == data_dir]:
-            for item in _memo.pop(k) if isinstance(_memo[k], tuple) else ():
-                if hasattr(item, "unpersist"):
-                    item.unpersist()
+        _forget(data_dir)
     step("train", lambda: demand_model(spark, data_dir, retrain=True))
     step("report", lambda: zone_error_report(spark, data_dir).count())
     _, train, test = split_tables(spark, data_dir)
@@ -186,8 +192,8 @@ def low_importance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def runner(spark: SparkSession, data_dir: str) -> experiments.FeatureSetRunner:
     def build():
         _, train, test = split_tables(spark, data_dir, candidate=True)
-        return experiments.FeatureSetRunner(train, test, learner.REFERENCE_SETTINGS.with_budget(EXPERIMENT_ROUNDS))
-    return _memoized(("runner", data_dir), build)
+        return experiments.FeatureSetRunner(train, test, learner.REFERENCE_SETTINGS)
+    return _memoized(spark, ("runner", data_dir), build)
 
 
 def evaluate_feature_set(spark: SparkSession, data_dir: str, features=experiments.ELEVEN) -> DataFrame:
@@ -246,20 +252,20 @@ def _folded(spark, data_dir):
     def build():
         _, train, _ = split_tables(spark, data_dir)
         return tuning.with_folds(train)
-    return _memoized(("folded", data_dir), build)
+    return _memoized(spark, ("folded", data_dir), build)
 
 
 def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold RMSE of the standing setting over five expanding folds."""
-    rows = tuning.cross_validate(_folded(spark, data_dir), learner.REFERENCE_SETTINGS.with_budget(SEARCH_ROUNDS),
+    rows = tuning.cross_validate(_folded(spark, data_dir), learner.REFERENCE_SETTINGS,
                                  parallelism=3)
     return spark.createDataFrame([(r["fold"], r["train_rows"], r["validation_rows"], r["rmse"]) for r in rows],
                                  "fold int, train_rows bigint, validation_rows bigint, rmse double")
 
 
 def _search(spark, data_dir):
-    base = learner.REFERENCE_SETTINGS.with_budget(SEARCH_ROUNDS)
-    return _memoized(("search", data_dir), lambda: tuning.search(_folded(spark, data_dir), SEARCH_TRIALS, SEARCH_SEED, base))
+    base = learner.REFERENCE_SETTINGS
+    return _memoized(spark, ("search", data_dir), lambda: tuning.search(_folded(spark, data_dir), SEARCH_TRIALS, SEARCH_SEED, base))
 
 
 TRIAL_SCHEMA = ("trial int, num_leaves int, learning_rate double, n_estimators int, min_child_samples int, "
@@ -281,7 +287,7 @@ def refit_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best trial on all training rows and report its test errors."""
     rows = _search(spark, data_dir)
     best = min(rows, key=lambda r: (r["cv_rmse"], r["trial"]))
-    settings = tuning.settings_of(best, learner.REFERENCE_SETTINGS.with_budget(MODEL_ROUNDS))
+    settings = tuning.settings_of(best, learner.REFERENCE_SETTINGS)
     _, train, test = split_tables(spark, data_dir)
     res = learner.fit(train, test, MODEL_FEATURES, settings)
     learner.save(res.model, model_path(spark, data_dir, settings))

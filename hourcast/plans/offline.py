@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import cleaning, features, panel
 from hourcast.session import ensure_checkpoint_dir, store_dir
-from hourcast.sources.tables import read_trips
+from hourcast.sources.tables import TRIP_RECORDS, read_trips, table_version
 from hourcast.spec import CANDIDATE_SPEC, DEFAULT_SPEC, FeatureSpec
 
 
@@ -73,7 +73,8 @@ def feature_path(spark: SparkSession, data_dir: str, candidate: bool = False) ->
     return store_dir(spark, data_dir, "candidate_features" if candidate else "features")
 
 
-_built: set[str] = set()
+# Version of the trip files from which this process built a stored feature table.
+_built: dict[str, str] = {}
 
 
 def _write(df: DataFrame, path: str, order: list[str]) -> None:
@@ -84,7 +85,6 @@ def _write(df: DataFrame, path: str, order: list[str]) -> None:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartition(parts, order[0]).sortWithinPartitions(*order)
      .write.mode("overwrite").parquet(path))
-    _built.add(path)
 
 
 def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +149,13 @@ def feature_report(table: DataFrame) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, data_dir: str, candidate: bool = False) -> DataFrame:
-    """The stored feature table; rebuilt from the trip files unless this process built it."""
-    path = feature_path(spark, data_dir, candidate)
-    if path in _built:
+    """The stored feature table; rebuilt unless this process built it from the trip files as they are."""
+    path, version = feature_path(spark, data_dir, candidate), table_version(spark, data_dir, TRIP_RECORDS)
+    if _built.get(path) == version:
         return spark.read.parquet(path)
-    return build_candidate_feature_table(spark, data_dir) if candidate else build_feature_table(spark, data_dir)
+    table = build_candidate_feature_table(spark, data_dir) if candidate else build_feature_table(spark, data_dir)
+    _built[path] = version
+    return table
 
 
 def batch_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

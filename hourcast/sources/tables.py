@@ -8,6 +8,7 @@ int32 for a zone still loads as ``long``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIP_RECORDS = "trip_records"
@@ -101,6 +102,22 @@ TRIAL_SCHEMA = T.StructType([
 ])
 
 
+def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return files.select("modificationTime", F.xxhash64("path", "length", "modificationTime").alias("id"))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or replaced."""
+    return str(_files(spark, data_dir, name).agg(F.count("*"), F.bit_xor("id")).first())
+
+
+def oldest_file(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the table's oldest file as it is."""
+    oldest = _files(spark, data_dir, name).agg(F.min(F.struct("modificationTime", "id")).alias("first")).first()["first"]
+    return f"{oldest['id'] % 2**64:016x}" if oldest else "empty"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 

@@ -11,7 +11,7 @@ from hourcast.models import experiments, explain, learner
 from hourcast.operators import evaluation, features
 from hourcast.spec import DEFAULT_SPEC, MODEL_FEATURES
 
-SETTINGS = learner.REFERENCE_SETTINGS.with_budget(12)
+SETTINGS = learner.TreeSettings(n_estimators=12)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,21 @@ def test_patience_rule():
     assert learner.patience_stop([3, 3, 3], 1) == (2, 1)
 
 
-def test_refit_grows_the_same_leading_trees(fitted, planted):
+def test_rounds_grow_until_patience_ends(planted, monkeypatch):
+    train, test = planted
+    monkeypatch.setattr(learner, "FIRST_ROUNDS", 3)
+    settings = learner.TreeSettings(num_leaves=8, learning_rate=1.6, n_estimators=40, patience=4)
+    res = learner.fit(train, test, ("lag_1", "hour_of_day"), settings)
+    assert res.rounds_run > 3 and res.rounds_run == min(40, res.best_iteration + 4) == len(res.curve)
+    assert res.model.stages[-1].getNumTrees == res.best_iteration
+
+
+def test_importance_reads_a_file_address(fitted, spark):
+    _, cols, path = fitted
+    assert explain.importance(spark, f"file://{path}", cols).where("gain > 0").count() > 1
+
+
+def test_kept_trees_have_the_best_error(fitted, planted):
     res, cols, _ = fitted
     _, test = planted
     raw = learner.score(res.model, test, cols, extra=("trip_count",)).agg(
