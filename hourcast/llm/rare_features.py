@@ -10,7 +10,7 @@ FILTER_FEATURES. Two fingerprints are as alike as their filters overlap beyond c
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,7 +62,7 @@ def window_entropies(data: np.ndarray) -> np.ndarray:
     return out.T.reshape(-1)[:n] * (ENTROPIES - 1) // _CLOGC[-1]
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     chunk, size = [], 0
     for t in texts:
         chunk.append(t)
@@ -91,7 +91,7 @@ def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(ENTROPIES, np.int64)
         for batch in batches:
-            for texts in _chunks([(t or "").encode() for t in batch[text]]):
+            for texts in _chunks((t or "").encode() for t in batch[text]):
                 data, _, inside = _joined(texts)
                 total += np.bincount(window_entropies(data)[inside], minlength=ENTROPIES)
         yield pd.DataFrame({"entropy": np.arange(ENTROPIES), "n": total})
@@ -171,7 +171,7 @@ def add_fingerprint(docs: DataFrame, ranks: np.ndarray, text: str = "text", out:
     equal texts get equal fingerprints, and an existing column ``out`` is replaced."""
     @F.pandas_udf("string")
     def make(texts: pd.Series) -> pd.Series:
-        return pd.Series([f for chunk in _chunks([(t or "").encode() for t in texts]) for f in fingerprints(chunk, ranks)], dtype=object)
+        return pd.Series([f for chunk in _chunks((t or "").encode() for t in texts) for f in fingerprints(chunk, ranks)], dtype=object)
 
     return docs.withColumn(out, make.asNondeterministic()(F.col(text)))
 
