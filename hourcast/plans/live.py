@@ -1,8 +1,8 @@
 """Live jobs over the trip topic and the serving views built on the live snapshot.
 
 Each function takes ``(spark, data_dir)``. The live job runs once over everything
-available (``availableNow``) with its checkpoints below the session's shared folder;
-calling again continues from those checkpoints, so views read a consistent store.
+available (``availableNow``) with its checkpoint below the session's shared folder;
+calling again continues from that checkpoint, so views read a consistent store.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.time import from_hour_index
 from hourcast.operators import serving
+from hourcast.operators.live_state import zone_state
 from hourcast.session import store_dir
 from hourcast.sources.tables import TRIP_EVENTS, oldest_file, read_events, read_prediction_log, read_zones, table_path
 from hourcast.streaming import live
@@ -55,26 +56,25 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that could not be decoded into a zone and a time, as received."""
     paths = run(spark, data_dir)
-    return spark.read.schema("event_seq bigint, payload string").parquet(paths.rejects)
+    return live.rejected_messages(spark, paths)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final tumbling one-hour event-time counts per zone over the whole stream."""
     paths = run(spark, data_dir)
-    return live.latest_per_key(spark, paths.hourly, ["zone_id", "hour"])
+    return live.hourly_counts(spark, paths)
 
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received, processed and rejected, and zones active, over the whole stream."""
     paths = run(spark, data_dir)
-    s = live.state_snapshot(spark, paths).agg(
+    state = live.state_snapshot(spark, paths).agg(
         F.lit(1).alias("k"), F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("events_processed"),
-        F.count(F.lit(1)).alias("zones_active"))
-    r = spark.read.schema("event_seq bigint, payload string").parquet(paths.rejects).agg(
-        F.lit(1).alias("k"), F.count(F.lit(1)).alias("events_rejected"))
-    return s.join(r, "k").select(
-        (F.col("events_processed") + F.col("events_rejected")).alias("events_received"),
-        "events_processed", "events_rejected", "zones_active")
+        F.count("*").alias("zones_active"))
+    rejected = live.rejected_messages(spark, paths).agg(F.lit(1).alias("k"), F.count("*").alias("events_rejected"))
+    received = live.received_messages(spark, paths).select(F.lit(1).alias("k"), F.col("events").alias("events_received"))
+    return received.join(state, "k").join(rejected, "k").select(
+        "events_received", "events_processed", "events_rejected", "zones_active")
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +143,7 @@ def live_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rebuild of every zone's live state and feature record from the whole topic, to
     bootstrap or audit the feature store: the same rule as the stream, as a chunked prefix
     scan, so no zone's events meet in one task."""
-    from hourcast.functions.time import hour_index
-    from hourcast.operators.live_state import zone_state
-    rows = live.accepted(read_events(spark, data_dir)).select(
-        "zone_id", "event_seq", hour_index("hour").alias("hour_index"))
-    state = zone_state(rows)
+    state = zone_state(live.accepted(live.decoded(read_events(spark, data_dir))))
     return (live.feature_records(state)
             .join(state.select("zone_id", "history", from_hour_index("open_hour").alias("open_bucket"),
                                "open_count", "events", "late_events", "max_late_hours"), "zone_id"))

@@ -1,21 +1,16 @@
 """The live feature job on Structured Streaming.
 
-``trip_events`` (a topic of JSON messages) is read as a stream from the earliest offset;
-undecodable messages go to a rejects sink; accepted events advance a per-zone state that is
-upserted into a feature store folder, one sub-folder per micro-batch id, so a replayed batch
-overwrites itself. The latest record per zone is the one from the highest batch id.
-
-Two state modes give the same rows:
-
-- ``"table"`` (default): each micro-batch runs the chunked prefix scan of
-  :mod:`hourcast.operators.live_state` seeded with the previous batch's full snapshot, and
-  writes the new full snapshot. Everything is built-in Spark, and no zone's events are
-  gathered in one task, however hot the zone. The checkpoint holds the source offsets; the
-  state is the snapshot of batch ``N - 1``, so a replayed batch ``N`` recomputes the same rows.
-- ``"keyed"``: events are shuffled on the zone into ``applyInPandasWithState``
-  (:mod:`hourcast.streaming.state`); state and offsets are checkpointed together, and each
-  batch writes the zones it touched. One zone's events of a micro-batch meet in one call,
-  so micro-batches must be bounded.
+``trip_events`` (a topic of JSON messages) is read as a stream from the earliest offset. Each
+micro-batch is decoded once, and everything the job keeps is written from the decoded messages:
+
+- the state of every zone, by the chunked prefix scan of :mod:`hourcast.operators.live_state`
+  seeded with the previous batch's snapshot, so no zone's events are gathered in one task;
+- the messages that could not be decoded;
+- the batch's own events per zone and hour, which readers add up;
+- the number of messages received.
+
+Each sink has one sub-folder per micro-batch id. A replayed batch ``N`` starts from the snapshot
+of batch ``N - 1`` again and overwrites its own folders, so a restart changes no result.
 """
 
 from __future__ import annotations
@@ -23,9 +18,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hourcast.functions.metrics import clip_at_zero, serving_round
 from hourcast.functions.payload import decode_trip_event
@@ -33,45 +28,26 @@ from hourcast.functions.time import from_hour_index, hour_index
 from hourcast.operators.features import LIVE_RECORD_COLUMNS, snapshot_from_history
 from hourcast.operators.live_state import STATE_COLUMNS, zone_state
 from hourcast.sources.tables import EVENT_SCHEMA
-from hourcast.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, update_zone
-
-# Marks a feature-store batch that holds every zone's state, not only the zones it touched.
-FULL_SNAPSHOT = "full_snapshot"
 
 
-
-def read_event_stream(spark: SparkSession, path: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the event files under ``path`` (oldest first), optionally one name pattern."""
+def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the event files under ``path``, oldest first."""
     reader = spark.readStream.schema(EVENT_SCHEMA).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
 def decoded(events: DataFrame) -> DataFrame:
-    """Events with their decoded zone and hour (null when rejected); batch or stream."""
-    return events.select("event_seq", "payload", decode_trip_event("payload").alias("e"))
-
+    """``event_seq, zone_id, hour, payload``: zone and hour are null for a message that could not
+    be decoded, and only such a message keeps its payload."""
+    rows = events.select("event_seq", "payload", decode_trip_event("payload").alias("e"))
+    return rows.select("event_seq", "e.zone_id", "e.hour", F.when(F.col("e.zone_id").isNull(), F.col("payload")).alias("payload"))
 
-def accepted(events: DataFrame) -> DataFrame:
-    d = decoded(events)
-    return d.where(F.col("e.zone_id").isNotNull()).select(
-        F.col("e.zone_id").alias("zone_id"), "event_seq", F.col("e.hour").alias("hour"))
 
-
-def rejected(events: DataFrame) -> DataFrame:
-    d = decoded(events)
-    return d.where(F.col("e.zone_id").isNull()).select("event_seq", "payload")
-
-
-def zone_state_stream(events: DataFrame) -> DataFrame:
-    """Per-batch state rows of every zone touched: shuffled on the zone, then the state function."""
-    rows = accepted(events).select("zone_id", "event_seq", hour_index("hour").alias("hour_index"))
-    return rows.groupBy("zone_id").applyInPandasWithState(
-        update_zone, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def accepted(messages: DataFrame) -> DataFrame:
+    """``zone_id, event_seq, hour_index`` of the decoded messages that name a zone and a time."""
+    return messages.where(F.col("zone_id").isNotNull()).select("zone_id", "event_seq", hour_index("hour").alias("hour_index"))
 
 
 @dataclass(frozen=True)
@@ -90,12 +66,17 @@ class LivePaths:
     def hourly(self) -> str:
         return f"{self.root}/hourly_counts"
 
+    @property
+    def received(self) -> str:
+        return f"{self.root}/received"
+
     @property
     def predictions(self) -> str:
         return f"{self.root}/prediction_log"
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -103,28 +84,26 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
         f"{target}/batch_id={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Last write wins: for each key, the row from the highest micro-batch id."""
-    stored = spark.read.parquet(target)
-    cols = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return stored.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*")
+def state_snapshot(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """State of every zone after the newest micro-batch."""
+    files = spark.read.parquet(paths.store).inputFiles()
+    newest = max(int(m.group(1)) for f in files if (m := re.search(r"batch_id=(\d+)", f)))
+    return spark.read.parquet(f"{paths.store}/batch_id={newest}").select(*STATE_COLUMNS)
 
 
-def _newest_batch(stored: DataFrame) -> int:
-    ids = [int(m.group(1)) for f in stored.inputFiles() if (m := re.search(r"batch_id=(\d+)", f))]
-    return max(ids)
+def rejected_messages(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """``event_seq, payload`` of the messages that could not be decoded."""
+    return spark.read.parquet(paths.rejects).select("event_seq", "payload")
 
 
-def state_snapshot(spark: SparkSession, paths: LivePaths) -> DataFrame:
-    """Final state per zone from the feature store. A store of full snapshots (table mode)
-    is read from its newest batch folder only; a store of per-batch updates (keyed mode)
-    takes each zone's row from the highest batch id."""
-    stored = spark.read.parquet(paths.store)
-    if FULL_SNAPSHOT in stored.columns:
-        newest = spark.read.parquet(f"{paths.store}/batch_id={_newest_batch(stored)}")
-        return newest.select(*STATE_COLUMNS)
-    return latest_per_key(spark, paths.store, ["zone_id"])
+def hourly_counts(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """``zone_id, hour, events``: the amounts of all micro-batches added up."""
+    return spark.read.parquet(paths.hourly).groupBy("zone_id", "hour").agg(F.sum("events").alias("events"))
+
+
+def received_messages(spark: SparkSession, paths: LivePaths) -> DataFrame:
+    """One row with ``events``, the number of messages read from the topic."""
+    return spark.read.parquet(paths.received).agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"))
 
 
 def feature_records(state: DataFrame) -> DataFrame:
@@ -141,51 +120,30 @@ def previous_state(spark: SparkSession, paths: LivePaths, batch_id: int) -> Data
     return spark.read.parquet(f"{paths.store}/batch_id={batch_id - 1}").select(*STATE_COLUMNS)
 
 
-def run_live_job(spark: SparkSession, source: str, paths: LivePaths, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, scorer=None, state_mode: str = "table") -> None:
-    """Process every event available now, then stop. Rerunning continues from the checkpoints.
+def run_live_job(spark: SparkSession, source: str, paths: LivePaths, max_files_per_trigger: int | None = None,
+                 scorer=None) -> None:
+    """Process every event available now, then stop. Rerunning continues from the checkpoint.
 
     ``scorer`` (a function of a feature DataFrame returning ``zone_id, bucket, predicted``)
     turns the job into continuous scoring: after each batch the whole snapshot is scored
     and written to the prediction log under that batch id.
     """
-    events = read_event_stream(spark, source, glob, max_files_per_trigger)
-
-    def advance_table(batch: DataFrame, batch_id: int) -> None:
-        rows = accepted(batch).select("zone_id", "event_seq", hour_index("hour").alias("hour_index"))
-        state = zone_state(rows, initial=previous_state(spark, paths, batch_id))
-        _write_batch(state.withColumn(FULL_SNAPSHOT, F.lit(True)), paths.store, batch_id)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        messages = decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            state = zone_state(accepted(messages), initial=previous_state(spark, paths, batch_id))
+            _write_batch(state, paths.store, batch_id)
+            _write_batch(messages.where(F.col("zone_id").isNull()).select("event_seq", "payload"), paths.rejects, batch_id)
+            _write_batch(messages.where(F.col("zone_id").isNotNull()).groupBy("zone_id", "hour").agg(F.count("*").alias("events")),
+                         paths.hourly, batch_id)
+            _write_batch(messages.agg(F.count("*").alias("events")), paths.received, batch_id)
+        finally:
+            messages.unpersist()
         if scorer is not None:
             written = spark.read.parquet(f"{paths.store}/batch_id={batch_id}").select(*STATE_COLUMNS)
-            score_round(feature_records(written), batch_id)
+            predicted = serving_round(clip_at_zero("predicted")).alias("predicted_trip_count")
+            _write_batch(scorer(feature_records(written)).select("zone_id", "bucket", predicted), paths.predictions, batch_id)
 
-    def score_round(snapshot: DataFrame, batch_id: int) -> None:
-        preds = scorer(snapshot).select(
-            "zone_id", "bucket", serving_round(clip_at_zero("predicted")).alias("predicted_trip_count"))
-        _write_batch(preds, paths.predictions, batch_id)
-
-    def store_states(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.store, batch_id)
-        if scorer is not None:
-            score_round(feature_records(state_snapshot(spark, paths)), batch_id)
-
-    def store_hourly(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.hourly, batch_id)
-
-    if state_mode == "table":
-        state_writer = events.writeStream.foreachBatch(advance_table)
-    elif state_mode == "keyed":
-        state_writer = zone_state_stream(events).writeStream.outputMode("update").foreachBatch(store_states)
-    else:
-        raise ValueError(f"unknown state_mode {state_mode!r}")
-    state_q = (state_writer.option("checkpointLocation", paths.checkpoint("state"))
-               .trigger(availableNow=True).start())
-    reject_q = (rejected(events).writeStream.format("parquet").option("path", paths.rejects)
-                .option("checkpointLocation", paths.checkpoint("rejects")).trigger(availableNow=True).start())
-    hourly = accepted(events).groupBy("zone_id", "hour").agg(F.count(F.lit(1)).alias("events"))
-    hourly_q = (hourly.writeStream.outputMode("update").foreachBatch(store_hourly)
-                .option("checkpointLocation", paths.checkpoint("hourly")).trigger(availableNow=True).start())
-    for q in (state_q, reject_q, hourly_q):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    query = (read_event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(advance)
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -2,17 +2,16 @@
 
 import datetime as dt
 import json
+import statistics
 
-import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourcast.functions.payload import decode_trip_event, encode_trip_event
+from hourcast.operators.live_state import HISTORY, zone_state
 from hourcast.plans import live as live_plans
 from hourcast.streaming import live
-from hourcast.streaming.state import HISTORY, advance
 
 T = dt.datetime
 H0 = 475_000  # an arbitrary hour index
@@ -34,45 +33,33 @@ def naive(hours):
     return hist, open_h, count
 
 
-def test_gap_and_late_event_case():
+def _state(spark, events, **options):
+    return zone_state(spark.createDataFrame(events, "zone_id int, event_seq long, hour_index long"), **options)
+
+
+def test_gap_and_late_event_case(spark):
     # Zone 7 on one day: 10:05, 10:40, 11:10, 14:00, 12:30 (late), 15:01.
     hours = [10, 10, 11, 14, 12, 15]
     expected = [  # open count, lag_1..lag_5, rolling_mean_6, rolling_std_6
         (1, [0, 0, 0, 0, 0], 0.0, 0.0), (2, [0, 0, 0, 0, 0], 0.0, 0.0),
         (1, [2, 0, 0, 0, 0], 0.333333, 0.816497), (1, [0, 0, 1, 2, 0], 0.5, 0.836660),
         (2, [0, 0, 1, 2, 0], 0.5, 0.836660), (1, [2, 0, 0, 1, 2], 0.833333, 0.983192)]
-    hist, open_h, count = np.zeros(HISTORY, dtype=np.int64), None, 0
-    for h, (c, lags, mean6, std6) in zip(hours, expected):
-        hist, open_h, count, _, _ = advance(hist, open_h, count, np.array([H0 + h]))
-        assert count == c
-        assert [int(hist[-n]) for n in range(1, 6)] == lags
-        assert abs(hist[-6:].mean() - mean6) < 1e-6
-        assert abs(hist[-6:].std(ddof=1) - std6) < 1e-6
-
-
-def test_jump_of_168_and_169_hours():
-    hist, open_h, count, _, _ = advance(np.zeros(HISTORY, dtype=np.int64), None, 0, np.array([H0, H0, H0]))
-    h168, _, _, _, _ = advance(hist, open_h, count, np.array([H0 + 168]))
-    assert h168[-168] == 3 and h168.sum() == 3
-    h169, _, _, _, _ = advance(hist, open_h, count, np.array([H0 + 169]))
-    assert h169.sum() == 0
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(0, 400), min_size=1, max_size=60), st.lists(st.integers(1, 10), max_size=8))
-def test_batched_rule_equals_event_loop(offsets, cuts):
-    hours = [H0 + o for o in offsets]
-    want_hist, want_open, want_count = naive(hours)
-    hist, open_h, count = np.zeros(HISTORY, dtype=np.int64), None, 0
-    i = 0
-    for c in cuts + [len(hours)]:
-        chunk = hours[i:i + c]
-        i += c
-        if chunk:
-            hist, open_h, count, _, _ = advance(hist, open_h, count, np.array(chunk))
-        if i >= len(hours):
-            break
-    assert list(map(int, hist)) == want_hist and open_h == want_open and count == want_count
+    # Zone i has seen the first i + 1 events.
+    seen = [(i, n, H0 + h) for i in range(len(hours)) for n, h in enumerate(hours[:i + 1])]
+    states = {r.zone_id: r for r in _state(spark, seen).collect()}
+    for i, (c, lags, mean6, std6) in enumerate(expected):
+        hist = list(states[i].history)
+        assert states[i].open_count == c
+        assert hist[:-6:-1] == lags
+        assert abs(statistics.mean(hist[-6:]) - mean6) < 1e-6
+        assert abs(statistics.stdev(hist[-6:]) - std6) < 1e-6
+
+
+def test_jump_of_168_and_169_hours(spark):
+    first = _state(spark, [(z, n, H0) for z in (168, 169) for n in range(3)])
+    after = {r.zone_id: r.history for r in _state(spark, [(z, 3, H0 + z) for z in (168, 169)], initial=first).collect()}
+    assert after[168][0] == 3 and sum(after[168]) == 3
+    assert sum(after[169]) == 0
 
 
 PAYLOADS = [  # (made-up message text, accepted zone, accepted time)
@@ -140,22 +127,24 @@ def _final(spark, paths):
     return sorted(tuple(r) for r in live.feature_records(live.state_snapshot(spark, paths)).collect())
 
 
-@pytest.mark.parametrize("mode", ["table", "keyed"])
-def test_stream_restart_continues_from_checkpoint(spark, scratch, mode):
+def test_stream_restart_continues_from_checkpoint(spark, scratch):
     _events(spark, scratch, _msgs(0, FIRST), "part-0")
     restarted = live.LivePaths(f"{scratch}/restart")
-    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1, state_mode=mode)
+    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1)
     _events(spark, scratch, _msgs(100, SECOND), "part-1")
-    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1, state_mode=mode)
+    live.run_live_job(spark, f"{scratch}/topic", restarted, max_files_per_trigger=1)
     once = live.LivePaths(f"{scratch}/once")
-    live.run_live_job(spark, f"{scratch}/topic", once, state_mode=mode)
+    live.run_live_job(spark, f"{scratch}/topic", once)
     assert _final(spark, restarted) == _final(spark, once)
     rec = {r.zone_id: r for r in live.feature_records(live.state_snapshot(spark, once)).collect()}
     z7 = rec[7]
     assert z7.bucket == T(2024, 1, 5, 15) and (z7.lag_1, z7.lag_2, z7.lag_3, z7.lag_4, z7.lag_5) == (2, 0, 0, 1, 2)
     assert z7.day_of_week == 4 and z7.is_weekend == 0
-    rejects = spark.read.parquet(once.rejects).count()
-    assert rejects == 1
+    for paths in (once, restarted):
+        assert live.rejected_messages(spark, paths).count() == 1
+        assert live.received_messages(spark, paths).first().events == len(FIRST) + len(SECOND)
+        counts = {(r.zone_id, r.hour): r.events for r in live.hourly_counts(spark, paths).collect()}
+        assert counts[7, T(2024, 1, 5, 10)] == 2 and counts[8, T(2024, 1, 5, 9)] == 2 and sum(counts.values()) == 9
     late = {r.zone_id: (r.events, r.late_events, r.max_late_hours)
             for r in live.state_snapshot(spark, once).collect()}
     assert late[7] == (6, 1, 2) and late[8] == (3, 0, 0)
@@ -184,24 +173,13 @@ def test_model_view_uses_training_weekdays(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 300)), min_size=1, max_size=40),
-       st.integers(1, 9))
-def test_chunked_batch_state_equals_event_loop(spark, events, chunk):
-    from hourcast.operators.live_state import zone_state
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 400)), min_size=1, max_size=40),
+       st.integers(1, 9), st.integers(0, 40))
+def test_state_in_chunks_and_batches_equals_event_loop(spark, events, chunk, cut):
     rows = [(z, seq, H0 + h) for seq, (z, h) in enumerate(events)]
-    df = spark.createDataFrame(rows, "zone_id int, event_seq long, hour_index long")
-    got = {r.zone_id: r for r in zone_state(df, chunk=chunk).collect()}
+    first = _state(spark, rows[:cut], chunk=chunk) if rows[:cut] else None
+    got = {r.zone_id: r for r in (_state(spark, rows[cut:], chunk=chunk, initial=first) if rows[cut:] else first).collect()}
     for z in {z for z, _ in events}:
         hist, open_h, count = naive([H0 + h for zz, h in events if zz == z])
         r = got[z]
         assert (list(r.history), r.open_hour, r.open_count) == (hist, open_h, count)
-
-
-def test_state_modes_agree_on_the_topic(spark, data_root, scratch):
-    data_dir = f"{data_root}/sf0.001"
-    finals = []
-    for mode in ("table", "keyed"):
-        paths = live.LivePaths(f"{scratch}/{mode}")
-        live.run_live_job(spark, data_dir, paths, glob="trip_events.parquet", state_mode=mode)
-        finals.append(sorted(tuple(r) for r in live.state_snapshot(spark, paths).drop("batch_id").collect()))
-    assert finals[0] == finals[1]
