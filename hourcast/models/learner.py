@@ -62,7 +62,7 @@ class TreeSettings:
             maxIter=rounds, maxDepth=self.max_depth(), stepSize=min(1.0, self.learning_rate / 2),
             minInstancesPerNode=self.min_child_samples, subsamplingRate=min(1.0, self.bagging_fraction),
             featureSubsetStrategy=repr(float(min(1.0, self.feature_fraction))) if self.feature_fraction < 1 else "all",
-            maxBins=max_bins, seed=self.seed, checkpointInterval=10, cacheNodeIds=True)
+            maxBins=max_bins, seed=self.seed, checkpointInterval=10)
 
 
 REFERENCE_SETTINGS = TreeSettings()
