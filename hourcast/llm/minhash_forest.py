@@ -2,8 +2,8 @@
 
 Each text has a short signature of least hashes for each tree of a forest. Two texts meet in a
 tree if their signatures begin alike, which is likelier the more alike they are. The join starts
-with long beginnings, which few pairs share, and shortens them until the similarities found say
-that the target recall is reached. Every pair that meets is checked on all its shingles.
+with long beginnings, which few pairs share, and shortens them until a pair at the least similarity
+meets almost surely, whatever else the corpus holds. Every pair that meets is checked on all its shingles.
 
 Groups that meet are handled in blocks of bounded size. A block returns a row per text, with its
 number of links and one link into the tree that spans the block's linked texts, never all pairs.
@@ -12,6 +12,7 @@ number of links and one link into the tree that spans the block's linked texts,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -24,9 +25,8 @@ from hourcast.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
 TREES = 12
-#: Lengths of signature beginnings, tried in this order. The last finds a pair at SIMILAR with probability 0.9998.
+#: Lengths of signature beginnings, all used, in this order. The last finds a pair at SIMILAR with probability 0.9998.
 DEPTHS = (5, 3)
-RECALL = 0.9995
 BLOCK_TEXTS = 256
 #: Pairs whose signatures agree less are further below SIMILAR than five standard deviations.
 LEAST_AGREEMENT = SIMILAR - 5 * (SIMILAR * (1 - SIMILAR) / (TREES * DEPTHS[0])) ** 0.5
@@ -105,7 +105,7 @@ def _meeting(texts: DataFrame, depth: int, done: DataFrame | None) -> DataFrame:
 
 
 def _check_block(rows: list[tuple], tree: int, depth: int, deeper: int | None, same_part: bool) -> Iterator[tuple]:
-    """``text_key, root, links, found, missed`` of each text that has a link in the block.
+    """``text_key, root, links`` of each text that has a link in the block.
 
     A pair counts in the first tree where it meets, and only if it didn't meet at a greater depth."""
     keys, copies, parts, sets, signatures = zip(*rows)
@@ -115,7 +115,7 @@ def _check_block(rows: list[tuple], tree: int, depth: int, deeper: int | None, s
     local = np.unique(np.concatenate(sets), return_inverse=True)[1]
     sets = np.split(local, np.cumsum([len(s) for s in sets])[:-1])
     held = np.zeros(local.max() + 1, bool)
-    root, links, found, missed = list(range(size)), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+    root, links = list(range(size)), np.zeros(size, np.int64)
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -139,14 +139,11 @@ def _check_block(rows: list[tuple], tree: int, depth: int, deeper: int | None, s
             if similarity >= SIMILAR:
                 links[i] += copies[j]
                 links[j] += copies[i]
-                seen = 1 - (1 - similarity**depth) ** TREES
-                found[i] += 1
-                missed[i] += 1 / seen - 1
                 a, b = sorted((top(i), top(j)))
                 root[b] = a
         held[sets[i]] = False
     for i in np.flatnonzero(links):
-        yield keys[i], keys[top(i)], int(links[i]), found[i], missed[i]
+        yield keys[i], keys[top(i)], int(links[i])
 
 
 def _links(texts: DataFrame, meeting: DataFrame, depth: int, deeper: int | None) -> DataFrame:
@@ -169,11 +166,11 @@ def _links(texts: DataFrame, meeting: DataFrame, depth: int, deeper: int | None)
             if len(group) > 1:
                 out += _check_block(group, tree, depth, deeper, a == b)
             if len(out) > 10_000:
-                yield pd.DataFrame(out, columns=["text_key", "root", "links", "found", "missed"])
+                yield pd.DataFrame(out, columns=["text_key", "root", "links"])
                 out = []
-        yield pd.DataFrame(out, columns=["text_key", "root", "links", "found", "missed"])
+        yield pd.DataFrame(out, columns=["text_key", "root", "links"])
 
-    return rows.mapInPandas(check, "text_key long, root long, links long, found double, missed double")
+    return rows.mapInPandas(check, "text_key long, root long, links long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -206,13 +203,9 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
     rounds, done, deeper = [], None, None
     for depth in DEPTHS:
         meeting = stored(_meeting(texts, depth, done), "meeting-texts")
-        links = stored(_links(texts, meeting, depth, deeper), "text-links")
-        rounds.append(links)
+        rounds.append(stored(_links(texts, meeting, depth, deeper), "text-links"))
         done, deeper = (meeting if done is None else done.union(meeting)), depth
-        found, missed = links.agg(F.sum("found"), F.sum("missed")).first()
-        if found and found / (found + missed) >= RECALL:
-            break
-    links = rounds[0] if len(rounds) == 1 else rounds[0].union(rounds[1])
+    links = reduce(DataFrame.union, rounds)
     roots = components(links.select(F.col("text_key").alias("u"), F.col("root").alias("v")))
     counts = links.select("text_key", "links").union(texts.where("copies > 1").select("text_key", F.col("copies") - 1))
     return (counts.groupBy("text_key").agg(F.sum("links").alias("n_links"))

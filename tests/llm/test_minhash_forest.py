@@ -67,3 +67,21 @@ def test_whole_table(spark, data_root):
     links, names = brute_force(docs)
     rows = document_classes(spark, f"{data_root}/sf0.001").orderBy("doc_id").collect()
     assert [(r.class_id, r.n_links) for r in rows] == [(docs[n][0], k) for n, k in zip(names, links)]
+
+
+def test_large_group_hides_no_pair(spark):
+    """A pair at the least similarity that only meets at the last depth, beside many pairs that are easy to find."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(4))
+    first, last = minhash_forest.DEPTHS[0], minhash_forest.DEPTHS[-1]
+    while True:
+        base = [word() for _ in range(94)]
+        pair = [" ".join([*base, *(word() for _ in range(11))]) for _ in range(2)]
+        a, b = (word_runs(t) for t in pair)
+        equal = (minhash_forest.signature(shingles(pair[0])) == minhash_forest.signature(shingles(pair[1]))).reshape(-1, first)
+        if len(a & b) >= SIMILAR * len(a | b) and not equal.all(1).any() and equal[:, :last].all(1).any():
+            break
+    common = [word() for _ in range(400)]
+    group = [" ".join([*common, word()]) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(pair + group)), "doc_id long, text string")
+    assert sorted(r.n_links for r in near_equal_texts(docs).collect()) == [1, 1] + [59] * 60
