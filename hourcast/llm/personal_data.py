@@ -2,10 +2,10 @@
 
 Patterns find the protected entities: mail addresses, IP addresses, card and phone numbers.
 The corpus then shows which other words reveal one of them. A word that stands next to the
-same entity in several different contexts, and hardly anywhere else, tells a reader which
+same entity in several different contexts, and hardly occurs without it, tells a reader which
 entity is meant even when that is masked. How much a word hides is measured in bits: minus
-the base-2 logarithm of the share of its mentions, over all documents, that stand next to
-the entity. Below ``GENERALISE_BITS`` the word is replaced by its type, below
+the base-2 logarithm of the share of texts with the word that hold the entity too. Each different
+text counts once, and words inside entities don't count. Below ``GENERALISE_BITS`` the word is replaced by its type, below
 ``REMOVE_BITS`` it is removed. Only words that can name someone are considered: those that
 begin with a capital letter or hold a digit.
 """
@@ -70,6 +70,16 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with blanks in place of its entities."""
+    if not spans:
+        return text
+    chars = list(text)
+    for _, start, stop in spans:
+        chars[start:stop] = " " * (stop - start)
+    return "".join(chars)
+
+
 def entity_contexts(docs: DataFrame) -> DataFrame:
     """``text_key, entity, context``: each entity's value and the words around it, for every mention."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,11 +87,7 @@ def entity_contexts(docs: DataFrame) -> DataFrame:
             rows = []
             for key, text in zip(batch["text_key"], batch["text"], strict=True):
                 spans = entities(text or "")
-                if spans:
-                    masked = list(text)
-                    for _, start, stop in spans:
-                        masked[start:stop] = " " * (stop - start)
-                    masked = "".join(masked)
+                masked = _blanked(text or "", spans)
                 for kind, start, stop in spans:
                     # The outermost words may be cut, so they don't count.
                     before = masked[max(0, start - CONTEXT_CHARS):start].split(" ")[1 if start > CONTEXT_CHARS else 0:]
@@ -94,25 +100,31 @@ def entity_contexts(docs: DataFrame) -> DataFrame:
 
 def revealing_words(docs: DataFrame) -> DataFrame:
     """``text_key, words``: for each text with revealing words, those words and the bits they hide."""
-    near = stored(entity_contexts(docs), "entity-contexts").select(
-        "text_key", F.xxhash64("entity").alias("entity"), F.xxhash64("context").alias("context"),
-        F.explode(F.array_distinct(F.split("context", WORD_BREAK))).alias("word")).where(F.col("word").rlike(r"^\p{Lu}|\p{N}"))
-    # A word has at least as many mentions as there are texts with it, so many texts clear it early.
-    texts = near.groupBy("word", "text_key").agg(F.lit(1)).groupBy("word").agg(F.count("*").alias("texts"))
-    pairs = (near
-             .groupBy("entity", "word", "context").agg(F.count("*").alias("mentions"))
-             .groupBy("entity", "word").agg(F.sum("mentions").alias("mentions"), F.count("*").alias("contexts"))
-             .where(F.col("contexts") >= LEAST_CONTEXTS)
-             .groupBy("word").agg(F.max("mentions").alias("near_one"))
-             .join(texts, "word").where(F.col("near_one") > F.col("texts") * 2 ** -GENERALISE_BITS).drop("texts"))
+    @F.pandas_udf("string")
+    def without_entities(texts: pd.Series) -> pd.Series:
+        return pd.Series([_blanked(t or "", entities(t or "")) for t in texts], dtype=object)
+
+    contexts = stored(entity_contexts(docs), "entity-contexts").select(
+        "text_key", F.xxhash64("entity").alias("entity"), F.xxhash64("context").alias("context"), F.col("context").alias("around"))
+    near = contexts.select("text_key", "entity", "context", F.explode(F.array_distinct(F.split("around", WORD_BREAK))).alias("word")).where(
+        F.col("word").rlike(r"^\p{Lu}|\p{N}"))
+    holders = contexts.select("text_key", "entity").distinct()
+    sizes = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # At least these texts hold the word, and at most those with the entity hold both, which clears most pairs early.
+    texts = near.select("word", "text_key").distinct().groupBy("word").agg(F.count("*").alias("texts"))
+    pairs = (near.select("entity", "word", "context").distinct().groupBy("entity", "word").agg(F.count("*").alias("contexts"))
+             .where(F.col("contexts") >= LEAST_CONTEXTS).join(sizes, "entity").join(texts, "word")
+             .where(F.col("with_entity") > F.col("texts") * 2 ** -GENERALISE_BITS).select("word", "entity", "with_entity"))
     suspects = stored(pairs, "suspect-words")
     words = docs.where(F.col("text").isNotNull()).select(
-        F.xxhash64("text").alias("text_key"), F.explode(F.split("text", WORD_BREAK)).alias("word"))
-    mentions = stored(words.join(suspects, "word").groupBy("text_key", "word", "near_one").agg(F.count("*").alias("n")), "suspect-mentions")
-    hidden = F.greatest(F.lit(0.0), -F.log2(F.first("near_one") / F.sum("n")))
-    telling = mentions.groupBy("word").agg(hidden.alias("bits")).where(F.col("bits") < GENERALISE_BITS)
-    return (mentions.select("text_key", "word").join(telling, "word")
-            .groupBy("text_key").agg(F.collect_set(F.struct("word", "bits")).alias("words")))
+        F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(without_entities("text"), WORD_BREAK))).alias("word"))
+    held = stored(words.join(suspects.select("word").distinct(), "word").distinct(), "suspect-texts")
+    totals = held.groupBy("word").agg(F.count("*").alias("total"))
+    likely = suspects.join(totals, "word").where(F.col("with_entity") > F.col("total") * 2 ** -GENERALISE_BITS)
+    both = held.join(likely, "word").join(holders, ["text_key", "entity"]).groupBy("word", "entity", "total").agg(F.count("*").alias("both"))
+    telling = (both.groupBy("word").agg(F.greatest(F.lit(0.0), -F.log2(F.max(F.col("both") / F.col("total")))).alias("bits"))
+               .where(F.col("bits") < GENERALISE_BITS))
+    return held.join(telling, "word").groupBy("text_key").agg(F.collect_set(F.struct("word", "bits")).alias("words"))
 
 
 def find_personal_data(docs: DataFrame, out: str = "personal_data") -> DataFrame:

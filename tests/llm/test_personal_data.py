@@ -50,6 +50,15 @@ def test_revealing_words(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_words_that_only_occur_with_an_entity(spark):
+    # Made-up people and addresses. The user name also stands in the address; the surname is in the greeting, far from the address, too.
+    texts = [f"note {c} mk4711 mk4711@example.com end {c}" for c in "abcdef"]
+    texts += [f"Dear Quill {'so much for today ' * 9} {c} Quill quill@example.com yours {c}" for c in "abcdef"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in mask_personal_data(find_personal_data(docs)).collect()]
+    assert len(masked) == len(texts) and not any("mk4711" in t or "Quill" in t for t in masked)
+
+
 def test_report_equals_plain_patterns(spark, data_root):
     docs = {(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
     expected = sorted((i, *(sum(k == kind for k, *_ in found) for kind in KINDS), hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in found).encode()).hexdigest())
