@@ -1,34 +1,95 @@
 """License scan: notices found by sparse TF-IDF cosine, inherited down directories.
 
-Each line of a file is compared with short notices of known licenses. A line above SIMILAR gives
-the file that license. If it is the file's first line, the file counts as its directory's
-license file. A file without a license takes that of the nearest directory above it that has one.
+Files are compared with titles, notices, standard headers and telling passages of known licenses:
+line by line, and in windows as long as the notice, which line breaks and text around it don't
+disturb. One above SIMILAR gives the file that license, and so does an SPDX tag. A file counts as its
+directory's license file if its first line is a notice or its name says so. A file without a license
+takes that of the nearest directory above it that has one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.storage import stored
 
-# Short notices by SPDX license name.
+# Titles, notices, standard headers and telling passages by SPDX license name.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD 3-Clause License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0 Creative Commons Attribution",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Released into the public domain under CC0 1.0",
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License",
+        "Apache License Version 2.0, January 2004",
+    ),
+    "MIT": (
+        "Released under the MIT License",
+        "MIT License",
+        "The MIT License (MIT)",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD 3-Clause License",
+        "BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3",
+        "GNU General Public License Version 3, 29 June 2007",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2",
+        "GNU General Public License Version 2, June 1991",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
+    "MPL-2.0": (
+        "This work is subject to the terms of the Mozilla Public License, version 2.0",
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
+    "CC-BY-4.0": (
+        "Licensed under CC BY 4.0 Creative Commons Attribution",
+        "Creative Commons Attribution 4.0 International",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International",
+    ),
+    "CC0-1.0": (
+        "Released into the public domain under CC0 1.0",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+    ),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors",
+    ),
+    "LGPL-2.1": (
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    ),
+    "AGPL-3.0": (
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
 }
 SIMILAR = 0.75
+#: Shorter notices, such as titles, must fill a line: inside a sentence they may only mention the license.
+WINDOW_WORDS = 5
+SPDX_TAG = r"SPDX-License-Identifier:\s*(\(?[\w.+-]+\)?(?:\s+(?:AND|OR|WITH)\s+\(?[\w.+-]+\)?)*)"
+LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 LINE_BREAK = r"(?:<[^>]*>|[\r\n])+"
 WORD_BREAK = r"[^\p{L}\p{N}.-]+|[.](?!\p{N})"
 
@@ -48,46 +109,80 @@ def _weights(lines: DataFrame, notices: DataFrame) -> DataFrame:
             .select("word", (F.log((F.col("total") + 1) / (F.coalesce("texts", F.lit(0)) + 1)) + 0.1).alias("idf"), F.log(F.col("total") + 1).alias("rare")))
 
 
-def matched_lines(files: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """``text_key, line, license, cosine`` of each line above SIMILAR; ``text_key`` is ``xxhash64(text)``."""
+def _windows(texts: DataFrame, anchors: list[Row], vocabulary: list[str]) -> DataFrame:
+    """``text_key, line, start, words`` of each window where a notice would lie if a telling word were its own.
+
+    ``texts`` has the words of each line, ``anchors`` each telling word's place and its notice's length."""
+    places = {}
+    for word, place, length in anchors:
+        places.setdefault(word, []).append(F.struct(F.lit(place).alias("place"), F.lit(length).alias("length")))
+    if not places:
+        return texts.select("text_key", F.lit(0).alias("line"), F.lit(0).alias("start"), F.flatten("lines").alias("words")).limit(0)
+    known = F.create_map(*(x for word, found in places.items() for x in (F.lit(word), F.array(*found))))
+    terms = F.array(*map(F.lit, vocabulary))
+    flat = (texts.select("text_key", F.flatten("lines").alias("all"), F.flatten(F.transform("lines", lambda x, i: F.array_repeat(i, F.size(x)))).alias("of"))
+            .where(F.arrays_overlap("all", F.map_keys(known))))
+    hits = F.filter(F.transform("all", lambda w, i: F.struct(i.alias("at"), F.try_element_at(known, w).alias("found"))), lambda h: h["found"].isNotNull())
+    starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(h["found"], lambda p: F.struct(
+        F.greatest(h["at"] - p["place"], F.lit(0)).alias("start"), p["length"].alias("length"))))))
+    windows = F.transform(starts, lambda s: F.struct(
+        F.get("of", s["start"]).alias("line"), (s["start"] * 1000 + s["length"]).alias("start"), F.slice("all", s["start"] + 1, s["length"]).alias("words")))
+    # Words of no notice weigh most, so with more of them than the square of the others a window is below SIMILAR.
+    own = lambda w: F.size(F.filter(w["words"], lambda x: F.array_contains(terms, x)))
+    likely = F.filter(windows, lambda w: F.size(F.array_except(w["words"], terms)) <= own(w) * own(w))
+    return flat.select("text_key", F.inline(likely))
+
+
+def matched_lines(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+    """``text_key, line, start, license, cosine`` of each line, window and tag that names a license.
+
+    ``text_key`` is ``xxhash64(text)``; ``start`` is -1 for whole lines and tells windows and tags of a line apart."""
     spark = files.sparkSession
-    terms = spark.createDataFrame(list(notices.items()), "license string, notice string").select("license", F.explode(_words(F.col("notice"))).alias("word"))
-    lines = (files.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.posexplode(
-        F.filter(F.split("text", LINE_BREAK), lambda x: F.trim(x) != "")).alias("line", "content"))
-        .select("text_key", "line", _words(F.col("content")).alias("words")))
+    rows = [(i, *row) for i, row in enumerate((name, text) for name, texts in notices.items() for text in texts)]
+    terms = stored(spark.createDataFrame(rows, "notice int, license string, text string").withColumn("words", _words(F.col("text")))
+                   .select("notice", "license", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")), "notice-terms")
+    contents = files.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.filter(F.split("text", LINE_BREAK), lambda x: F.trim(x) != "").alias("contents"))
+    texts = contents.select("text_key", F.transform("contents", _words).alias("lines"))
+    lines = texts.select("text_key", F.posexplode("lines").alias("line", "words"))
     weights = stored(_weights(lines, terms), "notice-weights")
-    vectors = terms.groupBy("license", "word").agg(F.count("*").alias("n")).join(weights, "word").withColumn("w", F.col("n") * F.col("idf"))
-    vectors = vectors.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w")**2).over(Window.partitionBy("license"))))
-    # Without its weightier words a line stays below SIMILAR to a notice, so a line must hold one of them.
-    light = F.sum(F.col("w")**2).over(Window.partitionBy("license").orderBy("w", "word"))
-    telling = vectors.withColumn("light", light).where(F.col("light") >= SIMILAR**2).select("word").distinct()
-    vectors = stored(vectors.select("license", "word", "w", "idf", "rare"), "notice-vectors")
-    known = F.array(*(F.lit(r[0]) for r in telling.collect()))  # at most the words of the notices
-    held = (lines.where(F.arrays_overlap("words", known)).distinct()
-            .select("text_key", "line", F.explode("words").alias("word")).groupBy("text_key", "line", "word").agg(F.count("*").alias("n")))
+    vectors = terms.groupBy("notice", "license", "word").agg(F.count("*").alias("n")).join(weights, "word").withColumn("w", F.col("n") * F.col("idf"))
+    vectors = vectors.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w")**2).over(Window.partitionBy("notice"))))
+    # Without its weightier words a text stays below SIMILAR to a notice, so it must hold one of them.
+    light = F.sum(F.col("w")**2).over(Window.partitionBy("notice").orderBy("w", "word"))
+    vectors = stored(vectors.withColumn("telling", light >= SIMILAR**2).select("notice", "license", "word", "w", "telling"), "notice-vectors")
+    telling = terms.join(vectors.where("telling").select("notice", "word"), ["notice", "word"]).select("word", "place", "length").distinct().collect()
+    vocabulary = [r.word for r in weights.select("word").collect()]  # like the telling words, at most those of the notices
+    known = F.array(*(F.lit(w) for w in sorted({r.word for r in telling})))
+    whole = lines.where(F.arrays_overlap("words", known)).select("text_key", "line", F.lit(-1).alias("start"), "words")
+    windows = _windows(texts, [r for r in telling if r.length >= WINDOW_WORDS], vocabulary)
+    place = ["text_key", "line", "start"]
+    held = whole.union(windows).distinct().select(*place, F.explode("words").alias("word")).groupBy(*place, "word").agg(F.count("*").alias("n"))
     rare = weights.agg(F.max("rare").alias("most"))
-    own = (held.join(F.broadcast(weights.select("word", "idf")), "word", "left").join(F.broadcast(rare))
-           .withColumn("v", F.col("n") * F.coalesce("idf", "most")))
-    size = own.groupBy("text_key", "line").agg(F.sqrt(F.sum(F.col("v")**2)).alias("size"))
-    dots = own.join(F.broadcast(vectors.select("license", "word", "w")), "word").groupBy("text_key", "line", "license").agg(F.sum(F.col("v") * F.col("w")).alias("dot"))
-    return (dots.join(size, ["text_key", "line"]).withColumn("cosine", F.col("dot") / F.col("size")).where(F.col("cosine") >= SIMILAR)
-            .groupBy("text_key", "line").agg(F.max(F.struct("cosine", "license")).alias("best")).select("text_key", "line", "best.*"))
-
-
-def scan_licenses(files: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+    own = stored(held.join(F.broadcast(weights.select("word", "idf")), "word", "left").join(F.broadcast(rare))
+                 .select(*place, "word", (F.col("n") * F.coalesce("idf", "most")).alias("v")), "held-words")
+    size = own.groupBy(place).agg(F.sqrt(F.sum(F.col("v")**2)).alias("size"))
+    dots = own.join(F.broadcast(vectors), "word").groupBy(*place, "notice", "license").agg(F.sum(F.col("v") * F.col("w")).alias("dot"))
+    found = (dots.join(size, place).withColumn("cosine", F.round(F.col("dot") / F.col("size"), 9)).where(F.col("cosine") >= SIMILAR)
+             .groupBy(place).agg(F.max(F.struct("cosine", "license")).alias("best")).select(*place, "best.license", "best.cosine"))
+    tags = (contents.select("text_key", F.posexplode("contents").alias("line", "content")).where(F.col("content").contains("SPDX-License-Identifier:"))
+            .select("text_key", "line", F.lit(-2).alias("start"), F.regexp_replace(F.regexp_extract("content", SPDX_TAG, 1), r"-only\b|-or-later\b|\+", "").alias("license"), F.lit(1.0).alias("cosine")))
+    return found.union(tags.where("license != ''").distinct())
+
+
+def scan_licenses(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
     """``files`` (with ``path`` and ``text``) and columns ``license``, ``license_from`` and ``license_score``.
 
     ``license_from`` is ``file``, the path of the directory that it is inherited from, or null
-    without a license. A file's best line counts, ties by the first line. Of a directory's license
+    without a license. A file's best match counts, ties by the first line. Of a directory's license
     files the commonest license counts, ties by name. Null texts and paths can still inherit or be
     scanned, and repeated rows stay. Existing columns of these names are replaced."""
     keyed = files.drop("license", "license_from", "license_score").withColumns({
         "_text_key": F.xxhash64("text"), "_directory": F.regexp_replace("path", r"/?[^/]*$", "")})
     matched = matched_lines(files, notices)
     own = stored(matched.groupBy(F.col("text_key").alias("_text_key")).agg(
-        F.max_by(F.struct("license", "cosine"), F.struct("cosine", -F.col("line"))).alias("_own"), F.min("line").alias("_line")), "own-licenses")
-    narrow = keyed.select("_text_key", "_directory").where("_directory is not null")
-    holders = (narrow.join(own.where("_line = 0"), "_text_key").groupBy("_directory", "_own.license").agg(F.count("*").alias("n"))
+        F.max_by(F.struct("license", "cosine"), F.struct("cosine", -F.col("line"))).alias("_own"), F.min(F.when(F.col("start") == -1, F.col("line"))).alias("_line")), "own-licenses")
+    narrow = keyed.select("_text_key", "_directory", F.col("path").rlike(LICENSE_FILE).alias("_named")).where("_directory is not null")
+    holders = (narrow.join(own, "_text_key").where("_line = 0 or _named").groupBy("_directory", "_own.license").agg(F.count("*").alias("n"))
                .groupBy("_directory").agg(F.min_by("license", F.struct(-F.col("n"), "license")).alias("license")))
     holders = stored(holders.withColumnRenamed("_directory", "above"), "directory-licenses")
     parts = F.split("_directory", "/")

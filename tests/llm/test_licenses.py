@@ -20,6 +20,28 @@ def test_inheritance(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_license_files_headers_and_tags(spark):
+    # Made-up files around the standard wordings.
+    mit = """Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+code"""
+    files = {"m/LICENSE": (mit, "MIT"), "m/src/one.py": ("code", "MIT"), "g/one.py": (gpl, "GPL-3.0"), "g/two.py": ("code", None),
+             "t/LICENSE": ("MIT License\n\nsome text", "MIT"), "v/COPYING": ("  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nsome text", "GPL-2.0"),
+             "a/LICENSE": ("   Apache License\n   Version 2.0, January 2004", "Apache-2.0"), "s/one.c": ("// SPDX-License-Identifier: MIT\ncode", "MIT"),
+             "s/two.c": ("code", None), "s/three.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR ISC */", "GPL-2.0 OR ISC"),
+             "w/readme": ("All of our little tools here are released under the MIT License, so take what you like", "MIT")}
+    rows = [(path, text) for path, (text, _) in files.items()] + [(f"x/{i}.py", f"text number {i}") for i in range(30)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {p: found[p] for p in files} == {p: name for p, (_, name) in files.items()}
+
+
 def test_pages_with_notices(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").collect()}
     names = {"Apache-2.0": "Apache License, Version 2.0", "MIT": "the MIT License", "GPL-3.0": "GNU General Public License, version 3", "CC-BY-NC-4.0": "CC BY-NC 4.0"}
