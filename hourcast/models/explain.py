@@ -42,13 +42,11 @@ def importance(spark: SparkSession, model_path: str, feature_names: list[str]) -
     """Per input: total squared-error reduction of its splits and their number; unused inputs 0.
 
     MLlib stores each split's gain per row of the node; multiplied by the node's cover it is
-    the loss reduction of that split. Trees after the first fit twice the residual, so their
-    reductions are divided by 4 to be in the label's units.
+    the loss reduction of that split.
     """
     nodes = node_table(spark, model_path).where(F.col("left") >= 0)
-    scale = F.when(F.col("tree") == 0, F.lit(1.0)).otherwise(F.lit(0.25))
     per = (nodes.groupBy("feature")
-           .agg(F.sum(F.greatest(F.col("gain"), F.lit(0.0)) * F.col("cover") * scale).alias("gain"),
+           .agg(F.sum(F.greatest(F.col("gain"), F.lit(0.0)) * F.col("cover")).alias("gain"),
                 F.count(F.lit(1)).alias("split")))
     names = spark.createDataFrame([(i, n) for i, n in enumerate(feature_names)], "feature_idx int, feature string")
     out = (names.join(per, names.feature_idx == per.feature, "left")

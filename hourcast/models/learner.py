@@ -1,15 +1,14 @@
-"""The demand model: one MLlib boosted-tree regressor for all zones.
+"""The demand model: one boosted ensemble of MLlib regression trees for all zones.
 
 Settings are given in the parameter names of a leaf-wise booster and mapped onto
-``GBTRegressor``: 200 leaves become depth ``ceil(log2(200)) = 8``; the learning rate is
-halved because MLlib's squared loss fits trees to twice the residual; feature fraction
-becomes the per-node feature subset; bagging fraction the subsampling rate. L1/L2 leaf
-penalties and the bagging period have no MLlib counterpart and are carried but unused.
-
-Early stopping: trees are grown until the evaluation error has not fallen for ``patience``
-rounds. A first fit grows ``FIRST_ROUNDS`` trees; while the rule has not stopped it, the next
-fit grows twice as many (fits with the same seed grow the same leading trees). The model then
-keeps its trees up to the best round.
+forests of one tree: 200 leaves become depth ``ceil(log2(200)) = 8``; feature fraction becomes the
+per-node feature subset; bagging fraction the share of rows that a tree sees. L1/L2 leaf penalties
+and the bagging period have no MLlib counterpart and are carried but unused.
+
+The first tree fits the label, each further one what the trees before it left over. Trees are
+grown in blocks: after each block the rows' sums are brought up to date and the evaluation error
+of every round is known, so a fit goes on from its own trees and grows none twice. It stops once
+the error has not fallen for ``patience`` rounds, and the model keeps the trees up to the best.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from hourcast.spec import MODEL_FEATURES
 LABEL = "trip_count"
 RAW = "raw_prediction"
 ZONE_INDEX = "zone_id_index"
-FIRST_ROUNDS = 64
+#: Trees grown between two looks at the evaluation error.
+BLOCK_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -56,13 +57,13 @@ class TreeSettings:
     def key(self) -> str:
         return hashlib.sha1(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:12]
 
-    def regressor(self, rounds: int, max_bins: int) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="features", labelCol=LABEL, predictionCol=RAW, lossType="squared",
-            maxIter=rounds, maxDepth=self.max_depth(), stepSize=min(1.0, self.learning_rate / 2),
+    def tree(self, number: int, max_bins: int) -> RandomForestRegressor:
+        """The learner of one boosting round."""
+        return RandomForestRegressor(
+            featuresCol="features", labelCol="rest", numTrees=1, bootstrap=False, maxDepth=self.max_depth(), maxBins=max_bins,
             minInstancesPerNode=self.min_child_samples, subsamplingRate=min(1.0, self.bagging_fraction),
-            featureSubsetStrategy=repr(float(min(1.0, self.feature_fraction))) if self.feature_fraction < 1 else "all",
-            maxBins=max_bins, seed=self.seed, checkpointInterval=10)
+            featureSubsetStrategy=repr(float(self.feature_fraction)) if self.feature_fraction < 1 else "all",
+            seed=self.seed + number, maxMemoryInMB=1024)
 
 
 REFERENCE_SETTINGS = TreeSettings()
@@ -78,16 +79,6 @@ def zone_indexer(train: DataFrame) -> StringIndexerModel:
                          stringOrderType="alphabetAsc").fit(train.select("zone_id"))
 
 
-def build_pipeline(feature_cols, settings: TreeSettings, rounds: int,
-                   indexer: StringIndexerModel | None) -> Pipeline:
-    """Zone index + assembler + trees. ``maxBins`` must cover every zone category."""
-    stages = [indexer] if "zone_id" in feature_cols else []
-    n_zones = len(indexer.labels) if indexer is not None else 0
-    stages.append(VectorAssembler(inputCols=model_inputs(feature_cols), outputCol="features"))
-    stages.append(settings.regressor(rounds, max(32, n_zones + 1)))
-    return Pipeline(stages=stages)
-
-
 def prepare(df: DataFrame, feature_cols) -> DataFrame:
     """Cast model inputs to numbers (``is_weekend`` is boolean in the table)."""
     cols = [F.col(c).cast("double").alias(c) if c not in ("zone_id",) else F.col(c) for c in feature_cols]
@@ -117,6 +108,17 @@ def patience_stop(rmse: list[float], patience: int) -> tuple[int, int]:
     return len(rmse), best_i + 1
 
 
+def ensemble(trees: list[DecisionTreeRegressionModel], weights: list[float], name: str = "GBTRegressor_rounds") -> GBTRegressionModel:
+    """A model that adds up the weighted trees."""
+    gateway = SparkSession.active().sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        java_trees[i], java_weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(name, java_trees, java_weights)).setFeaturesCol("features").setPredictionCol(RAW)
+
+
 def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATURES,
         settings: TreeSettings = REFERENCE_SETTINGS, indexer: StringIndexerModel | None = None) -> FitResult:
     """Fit the model; with ``evaluation`` rows, stop early on their RMSE. Fits over the same
@@ -124,33 +126,40 @@ def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATU
     feature_cols = tuple(feature_cols)
     if "zone_id" in feature_cols and indexer is None:
         indexer = zone_indexer(train)
-    tr = prepare(train, feature_cols)
-    if evaluation is None:
-        model = build_pipeline(feature_cols, settings, settings.n_estimators, indexer).fit(tr)
-        return FitResult(model, feature_cols, settings.n_estimators, settings.n_estimators, float("nan"), [])
-    ev, rounds = prepare(evaluation, feature_cols), min(FIRST_ROUNDS, settings.n_estimators)
-    while True:
-        model = build_pipeline(feature_cols, settings, rounds, indexer).fit(tr)
-        assembled = PipelineModel(model.stages[:-1]).transform(ev)
-        curve = [math.sqrt(max(0.0, e)) for e in model.stages[-1].evaluateEachIteration(assembled, "squared")]
-        rounds_run, best = patience_stop(curve, settings.patience)
-        if rounds_run == best + settings.patience or rounds == settings.n_estimators:
-            break
-        rounds = min(2 * rounds, settings.n_estimators)
-    model = PipelineModel([*model.stages[:-1], leading_trees(model.stages[-1], best)])
-    return FitResult(model, feature_cols, rounds_run, best, curve[best - 1], curve[:rounds_run])
+    inputs = PipelineModel([*([indexer] if "zone_id" in feature_cols else []),
+                            VectorAssembler(inputCols=model_inputs(feature_cols), outputCol="features")])
+    max_bins = max(32, len(indexer.labels) + 1 if indexer is not None else 0)  # a bin for each zone
 
+    def assembled(df: DataFrame) -> DataFrame:
+        return (inputs.transform(prepare(df, feature_cols)).select("features", F.col(LABEL).cast("double").alias("rest"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
-def leading_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
-    """The model after its first ``rounds`` boosting rounds."""
-    gateway = SparkSession.active().sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(gateway.jvm.double, rounds)
-    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds])):
-        trees[i], weights[i] = tree._java_obj, float(weight)
-    short = regression.GBTRegressionModel(model.uid, trees, weights)
-    return GBTRegressionModel(short).setFeaturesCol("features").setPredictionCol(RAW)
+    def rest(df: DataFrame, trees: list, weights: list) -> DataFrame:
+        """Rows with what the trees leave of ``rest``."""
+        return ensemble(trees, weights).transform(df).select("features", (F.col("rest") - F.col(RAW)).alias("rest")) if trees else df
+
+    rows, unseen = assembled(train), None if evaluation is None else assembled(evaluation)
+    trees, weights, curve = [], [], []
+    while True:
+        start, left = len(trees), rest(rows, trees, weights)
+        if start:
+            left.persist(StorageLevel.MEMORY_AND_DISK)
+        while len(trees) < min(start + BLOCK_ROUNDS, settings.n_estimators):
+            trees += settings.tree(len(trees), max_bins).fit(rest(left, trees[start:], weights[start:])).trees
+            weights.append(settings.learning_rate if weights else 1.0)
+        if start:
+            left.unpersist()
+        if unseen is not None:
+            errors = rest(unseen, trees[:start], weights[:start]).withColumnRenamed("rest", "label")
+            curve += [math.sqrt(max(0.0, e)) for e in ensemble(trees[start:], weights[start:]).evaluateEachIteration(errors, "squared")]
+        rounds_run, best = patience_stop(curve, settings.patience) if curve else (len(trees), len(trees))
+        if len(trees) == settings.n_estimators or curve and rounds_run == best + settings.patience:
+            break
+    for df in (rows, unseen):
+        if df is not None:
+            df.unpersist()
+    model = PipelineModel([*inputs.stages, ensemble(trees[:best], weights[:best], f"GBTRegressor_{settings.key()}")])
+    return FitResult(model, feature_cols, rounds_run, best, curve[best - 1] if curve else float("nan"), curve[:rounds_run])
 
 
 def score(model: PipelineModel, rows: DataFrame, feature_cols=MODEL_FEATURES, keys=("zone_id", "time_bucket"),

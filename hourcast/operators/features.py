@@ -113,6 +113,23 @@ def snapshot_from_history(state: DataFrame, history: str = "history", bucket: st
                         spec_lags, means, std_k)
 
 
+def features_at_events(counts: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Lags and trailing statistics for every hour of ``counts`` (``zone_id, hour_index, events``, hours
+    with events only), the hours between counting 0: ``zone_id, hour_index, lag_*, rolling_*``.
+
+    Frames reach back by hours and not by rows, so no row is needed for an hour without events."""
+    zone = Window.partitionBy("zone_id").orderBy("hour_index")
+    n = F.col("events").cast("double")
+
+    def total(value: Column, first: int, last: int) -> Column:
+        return F.coalesce(F.sum(value).over(zone.rangeBetween(-first, -last)), F.lit(0.0))
+
+    cols = [total(n, k, k).cast("long").alias(f"lag_{k}") for k in spec.lags]
+    cols += [(total(n, k, 1) / k).alias(f"rolling_mean_{k}") for k in spec.means]
+    cols += [F.sqrt(F.greatest(F.lit(0.0), (total(n * n, k, 1) - total(n, k, 1) * total(n, k, 1) / k) / (k - 1))).alias(f"rolling_std_{k}") for k in spec.stds]
+    return counts.select("zone_id", "hour_index", *cols)
+
+
 LIVE_RECORD_COLUMNS = (
     ["zone_id", "bucket", "hour_of_day", "day_of_week", "is_weekend"]
     + [f"lag_{n}" for n in LIVE_LAGS]

@@ -26,14 +26,11 @@ STATE_COLUMNS = ["zone_id", "last_hour", "history", "open_hour", "open_count", "
                  "max_late_hours"]
 
 
-def zone_state(accepted: DataFrame, chunk: int = 1 << 20, initial: DataFrame | None = None) -> DataFrame:
-    """``(zone_id, last_hour, history, open_hour, open_count, events, late_events,
-    max_late_hours)`` from accepted events ``(zone_id, event_seq, hour_index)``.
+def credited_events(accepted: DataFrame, chunk: int = 1 << 20, initial: DataFrame | None = None) -> DataFrame:
+    """Accepted events with ``credited``, the hour open right after the event, and how late they came.
 
-    ``initial`` is the state before these events (same columns, one row per zone); its open
-    hour seeds the running maximum and its closed hours and open count are carried into the
-    new history. Zones without events keep their initial row.
-    """
+    Once a later hour is open, nothing is credited to an hour any more. So the closed hours that the
+    live state held after an event are those of the final counts before that event's ``credited``."""
     ev = accepted.select("zone_id", "event_seq", "hour_index", F.floor(F.col("event_seq") / chunk).alias("chunk"))
     local = Window.partitionBy("zone_id", "chunk").orderBy("event_seq")
     ev = ev.select("*",
@@ -52,8 +49,19 @@ def zone_state(accepted: DataFrame, chunk: int = 1 << 20, initial: DataFrame | N
     credited = F.greatest("_rm", "_carry")
     before = F.greatest("_prev", "_carry")
     late = F.coalesce(F.col("hour_index") < before, F.lit(False))
-    ev = ev.select("zone_id", "event_seq", "hour_index", credited.alias("credited"), late.alias("late"),
-                   F.when(late, before - F.col("hour_index")).alias("late_by"))
+    return ev.select("zone_id", "event_seq", "hour_index", credited.alias("credited"), late.alias("late"),
+                     F.when(late, before - F.col("hour_index")).alias("late_by"))
+
+
+def zone_state(accepted: DataFrame, chunk: int = 1 << 20, initial: DataFrame | None = None) -> DataFrame:
+    """``(zone_id, last_hour, history, open_hour, open_count, events, late_events,
+    max_late_hours)`` from accepted events ``(zone_id, event_seq, hour_index)``.
+
+    ``initial`` is the state before these events (same columns, one row per zone); its open
+    hour seeds the running maximum and its closed hours and open count are carried into the
+    new history. Zones without events keep their initial row.
+    """
+    ev = credited_events(accepted, chunk, initial)
     per_zone = ev.groupBy("zone_id").agg(
         F.max("hour_index").alias("open_hour"),
         F.max_by("hour_index", "event_seq").alias("last_hour"),

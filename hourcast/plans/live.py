@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import from_hour_index
-from hourcast.operators import serving
+from hourcast.operators import serving, skew
 from hourcast.operators.live_state import zone_state
-from hourcast.session import store_dir
+from hourcast.session import ensure_checkpoint_dir, store_dir
 from hourcast.sources.tables import TRIP_EVENTS, oldest_file, read_events, read_prediction_log, read_zones, table_path
-from hourcast.streaming import live
+from hourcast.streaming import event_time, live
 
 
 def live_paths(spark: SparkSession, data_dir: str, kind: str = "live") -> live.LivePaths:
@@ -47,6 +47,21 @@ def zone_history_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("zone_id", "history", from_hour_index("open_hour").alias("open_bucket"), "open_count")
 
 
+def zone_history_state_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-zone state when a late event counts in its own hour: the latest hour and its events, and
+    the 168 hours before it. The order in which events arrive doesn't matter."""
+    paths = live_paths(spark, data_dir, "event-time")
+    event_time.run_job(spark, table_path(data_dir, f"{{{TRIP_EVENTS}}}"), paths)
+    return event_time.histories(live.newest_batch(spark, paths.store))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features that the live job served are from what the offline table defines for the
+    same events: per feature, over every zone and hour with an event."""
+    ensure_checkpoint_dir(spark)
+    return skew.feature_skew(live.accepted(live.decoded(read_events(spark, data_dir))))
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: accepted events, those arriving after a later hour had opened, largest lateness."""
     paths = run(spark, data_dir)
@@ -120,23 +135,22 @@ def model_view(records: DataFrame) -> DataFrame:
 def continuous_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming job: every trigger scores every zone of the live snapshot with the saved
     demand model and writes the round to the prediction log under its batch id (a replayed
-    trigger overwrites its own round). Returns the last round."""
+    trigger overwrites its own round). Returns the last round.
+
+    Fails when no model has been saved. After a retrain, scoring starts over with the new model."""
     from hourcast.models import learner
     from hourcast.plans import modeling
     from hourcast.spec import MODEL_FEATURES
 
-    modeling.demand_model(spark, data_dir)
     model = modeling.load_demand_model(spark, data_dir)
 
     def scorer(records: DataFrame) -> DataFrame:
         return learner.score(model, model_view(records).withColumnRenamed("bucket", "time_bucket"),
                              MODEL_FEATURES).withColumnRenamed("time_bucket", "bucket")
 
-    paths = live_paths(spark, data_dir, "scoring")
+    paths = live_paths(spark, data_dir, f"scoring-{modeling.model_version(spark, data_dir)}")
     run(spark, data_dir, scorer=scorer, paths=paths)
-    rounds = spark.read.parquet(paths.predictions)
-    last = rounds.agg(F.max("batch_id").alias("batch_id"))
-    return rounds.join(F.broadcast(last), "batch_id").select("zone_id", "bucket", "predicted_trip_count")
+    return live.newest_batch(spark, paths.predictions).select("zone_id", "bucket", "predicted_trip_count")
 
 
 def live_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

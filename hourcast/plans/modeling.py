@@ -19,7 +19,7 @@ from hourcast.models import experiments, explain, learner, tuning
 from hourcast.operators import evaluation
 from hourcast.plans import offline
 from hourcast.session import store_dir
-from hourcast.sources.tables import TRIP_RECORDS, table_version
+from hourcast.sources.tables import TRIP_RECORDS, oldest_file_of, table_version
 from hourcast.spec import MODEL_FEATURES
 
 SEARCH_TRIALS = 20
@@ -99,6 +99,11 @@ def load_demand_model(spark: SparkSession, data_dir: str, settings: learner.Tree
     return learner.load(model_path(spark, data_dir, settings))
 
 
+def model_version(spark: SparkSession, data_dir: str) -> str:
+    """Another name each time the model is saved."""
+    return oldest_file_of(spark, model_path(spark, data_dir) + "/metadata")
+
+
 def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds run, best round and its evaluation RMSE."""
     _, (rounds_run, best, rmse) = demand_model(spark, data_dir)

@@ -128,6 +128,7 @@ def build_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAU
     stored = spark.read.parquet(path)
     r = feature_report(stored).first()
     log.info("feature table %s: %d rows, %d zones", path, r["rows"], r["zones"])
+    _built[path] = table_version(spark, data_dir, TRIP_RECORDS)
     return stored
 
 
@@ -153,9 +154,7 @@ def feature_frame(spark: SparkSession, data_dir: str, candidate: bool = False) -
     path, version = feature_path(spark, data_dir, candidate), table_version(spark, data_dir, TRIP_RECORDS)
     if _built.get(path) == version:
         return spark.read.parquet(path)
-    table = build_candidate_feature_table(spark, data_dir) if candidate else build_feature_table(spark, data_dir)
-    _built[path] = version
-    return table
+    return build_candidate_feature_table(spark, data_dir) if candidate else build_feature_table(spark, data_dir)
 
 
 def batch_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

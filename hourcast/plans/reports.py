@@ -5,14 +5,15 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.payload import encode_trip_event
 from hourcast.operators import audit, cleaning, evaluation, features, serving, trials
 from hourcast.plans import offline
-from hourcast.session import ensure_checkpoint_dir
-from hourcast.sources.tables import read_prediction_log, read_requests, read_trials, read_trips, read_zones
+from hourcast.session import ensure_checkpoint_dir, store_dir
+from hourcast.sources.tables import PREDICTION_LOG, oldest_file, read_prediction_log, read_requests, read_trials, read_trips, read_zones
 from hourcast.spec import DEFAULT_SPEC
 
 
@@ -99,21 +100,26 @@ def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.replay_events(read_trips(spark, data_dir))
 
 
-def replay_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips as single-trip JSON messages (no key), with their hour."""
-    ev = replay_events(spark, data_dir)
-    return ev.select("zone_id", "event_time", "hour", encode_trip_event("zone_id", "event_time").alias("payload"))
+def _messages(events: DataFrame) -> DataFrame:
+    return events.select("zone_id", "event_time", "hour", encode_trip_event("zone_id", "event_time").alias("payload"))
+
+
+def publish(events: DataFrame, target: str) -> DataFrame:
+    """Writes events as messages, one JSON text a line, and returns the events and running total of each hour.
+
+    Files follow event time and are sorted within, so whoever reads them in name order gets all events of
+    an hour before any later hour. A busy hour is cut by time into several files."""
+    (_messages(events).repartitionByRange("hour", "event_time").sortWithinPartitions("hour", "event_time")
+     .select(F.col("payload").alias("value")).write.mode("overwrite").text(target))
+    return audit.hourly_volume(events)
 
 
-def publish_trip_events(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Write the replay messages as JSON-line files, hour by hour: files are range-partitioned
-    on the hour and sorted within, so reading them in name order delivers every event of an
-    hour before any later hour. Returns the per-hour progress report."""
-    msgs = replay_trip_events(spark, data_dir)
-    (msgs.repartitionByRange("hour").sortWithinPartitions("hour", "event_time")
-     .select(F.col("payload").alias("value"))
-     .write.mode("overwrite").text(target))
-    return audit.hourly_volume(msgs)
+def replay_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the cleaned trips as single-trip JSON messages (no key) below the shared folder, with a
+    progress report beside them, and returns the messages with their zone, time and hour."""
+    events, target = replay_events(spark, data_dir), store_dir(spark, data_dir, "replay")
+    publish(events, f"{target}/messages").write.mode("overwrite").parquet(f"{target}/progress")
+    return _messages(events)
 
 
 def event_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +132,28 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latest_predictions(read_prediction_log(spark, data_dir))
 
 
+def merge_rounds(spark: SparkSession, rounds: DataFrame, path: str) -> DataFrame:
+    """Merges scoring rounds into the history stored at ``path`` and returns it: ``zone_id, bucket,
+    predicted, batch_id, log_id``. Only rounds logged since the last merge are read."""
+    stored = spark.createDataFrame([], "zone_id int, bucket timestamp_ntz, predicted double, batch_id long, log_id long")
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+    # What was logged before the newest entry kept has been merged; merging the rest twice does no harm.
+    last = stored.agg(F.max("log_id")).first()[0]
+    merged = serving.merge_history(stored, rounds if last is None else rounds.where(F.col("log_id") > last)).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+    return merged
+
+
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest prediction per zone and hour, eight latest hours per zone."""
-    return serving.prediction_history(read_prediction_log(spark, data_dir))
+    """Newest prediction per zone and hour, eight latest hours per zone, from the stored history after
+    merging the scoring rounds that are new in the log."""
+    ensure_checkpoint_dir(spark)
+    path = store_dir(spark, data_dir, f"prediction-history-{oldest_file(spark, data_dir, PREDICTION_LOG)}")
+    return merge_rounds(spark, read_prediction_log(spark, data_dir), path).select("zone_id", "bucket", "predicted")
 
 
 def top_predicted_zones(spark: SparkSession, data_dir: str) -> DataFrame:

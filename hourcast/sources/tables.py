@@ -102,20 +102,25 @@ TRIAL_SCHEMA = T.StructType([
 ])
 
 
-def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
     return files.select("modificationTime", F.xxhash64("path", "length", "modificationTime").alias("id"))
 
 
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
     """Changes whenever a file of the table is added, removed or replaced."""
-    return str(_files(spark, data_dir, name).agg(F.count("*"), F.bit_xor("id")).first())
+    return str(_files(spark, table_path(data_dir, name)).agg(F.count("*"), F.bit_xor("id")).first())
+
+
+def oldest_file_of(spark: SparkSession, path: str) -> str:
+    """A name for the oldest file below ``path`` as it is."""
+    oldest = _files(spark, path).agg(F.min(F.struct("modificationTime", "id")).alias("first")).first()["first"]
+    return f"{oldest['id'] % 2**64:016x}" if oldest else "empty"
 
 
 def oldest_file(spark: SparkSession, data_dir: str, name: str) -> str:
     """A name for the table's oldest file as it is."""
-    oldest = _files(spark, data_dir, name).agg(F.min(F.struct("modificationTime", "id")).alias("first")).first()["first"]
-    return f"{oldest['id'] % 2**64:016x}" if oldest else "empty"
+    return oldest_file_of(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:

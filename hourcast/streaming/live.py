@@ -84,11 +84,34 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
         f"{target}/batch_id={batch_id}")
 
 
+class Snapshots:
+    """Full states below ``target``, one per micro-batch.
+
+    A batch needs the state before it, also when it is replayed after a failure, so the two newest
+    are kept. Older ones go once they are superseded, if this run wrote them."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target, self.written = spark, target, []
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        _write_batch(state, self.target, batch_id)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > 2:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/batch_id={self.written.pop(0)}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def newest_batch(spark: SparkSession, target: str) -> DataFrame:
+    """What the newest micro-batch wrote below ``target``."""
+    files = spark.read.parquet(target).inputFiles()
+    newest = max(int(m.group(1)) for f in files if (m := re.search(r"batch_id=(\d+)", f)))
+    return spark.read.parquet(f"{target}/batch_id={newest}")
+
+
 def state_snapshot(spark: SparkSession, paths: LivePaths) -> DataFrame:
     """State of every zone after the newest micro-batch."""
-    files = spark.read.parquet(paths.store).inputFiles()
-    newest = max(int(m.group(1)) for f in files if (m := re.search(r"batch_id=(\d+)", f)))
-    return spark.read.parquet(f"{paths.store}/batch_id={newest}").select(*STATE_COLUMNS)
+    return newest_batch(spark, paths.store).select(*STATE_COLUMNS)
 
 
 def rejected_messages(spark: SparkSession, paths: LivePaths) -> DataFrame:
@@ -128,11 +151,13 @@ def run_live_job(spark: SparkSession, source: str, paths: LivePaths, max_files_p
     turns the job into continuous scoring: after each batch the whole snapshot is scored
     and written to the prediction log under that batch id.
     """
+    snapshots = Snapshots(spark, paths.store)
+
     def advance(batch: DataFrame, batch_id: int) -> None:
         messages = decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             state = zone_state(accepted(messages), initial=previous_state(spark, paths, batch_id))
-            _write_batch(state, paths.store, batch_id)
+            snapshots.write(state, batch_id)
             _write_batch(messages.where(F.col("zone_id").isNull()).select("event_seq", "payload"), paths.rejects, batch_id)
             _write_batch(messages.where(F.col("zone_id").isNotNull()).groupBy("zone_id", "hour").agg(F.count("*").alias("events")),
                          paths.hourly, batch_id)

@@ -209,7 +209,7 @@ def test_published_messages_arrive_hour_by_hour(spark, scratch):
     f = "trips_2024-01.parquet"
     rows = [(i, f, T(2024, 1, 1 + (i * 7) % 5, (i * 5) % 24, i % 60), 1 + i % 9) for i in range(60)]
     _write_trips(spark, scratch, rows)
-    progress = reports.publish_trip_events(spark, scratch, f"{scratch}/published").orderBy("hour").collect()
+    progress = reports.publish(reports.replay_events(spark, scratch), f"{scratch}/published").orderBy("hour").collect()
     times = []
     for part in sorted(glob.glob(f"{scratch}/published/part-*")):
         with open(part) as fh:

@@ -66,11 +66,14 @@ def test_patience_rule():
     assert learner.patience_stop([3, 3, 3], 1) == (2, 1)
 
 
-def test_rounds_grow_until_patience_ends(planted, monkeypatch):
+def test_fit_goes_on_from_its_own_trees(planted, monkeypatch):
     train, test = planted
-    monkeypatch.setattr(learner, "FIRST_ROUNDS", 3)
-    settings = learner.TreeSettings(num_leaves=8, learning_rate=1.6, n_estimators=40, patience=4)
+    grown, plain = [], learner.TreeSettings.tree
+    monkeypatch.setattr(learner, "BLOCK_ROUNDS", 3)
+    monkeypatch.setattr(learner.TreeSettings, "tree", lambda self, number, bins: grown.append(number) or plain(self, number, bins))
+    settings = learner.TreeSettings(num_leaves=8, learning_rate=0.8, n_estimators=40, patience=4)
     res = learner.fit(train, test, ("lag_1", "hour_of_day"), settings)
+    assert grown == list(range(len(grown))) and res.rounds_run <= len(grown) < res.rounds_run + 3
     assert res.rounds_run > 3 and res.rounds_run == min(40, res.best_iteration + 4) == len(res.curve)
     assert res.model.stages[-1].getNumTrees == res.best_iteration
 
