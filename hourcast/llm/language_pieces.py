@@ -23,32 +23,62 @@ from hourcast.llm.storage import stored
 
 PIECE_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-LONGEST_PIECE = 6
-#: Longer words are scored in parts of this many letters, so that products stay above the smallest float.
-PART_LETTERS = 30
+#: Forward sums are scaled anew after so many letters, so that they stay above the smallest float.
+SCALED_LETTERS = 10
 UNKNOWN = 1e-9
 FITTED_TEXTS_PER_LANGUAGE = 300
 FITTING_ROUNDS = 2
 UNDETERMINED = "und"
-CACHED_WORDS = 800_000
-TEXTS_AT_ONCE = 1000
+#: Words whose scores a task keeps, about 200 bytes each, and characters of text that it looks at together.
+CACHED_WORDS = 600_000
+CHARACTERS_AT_ONCE = 2_000_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> list[str]:
-    """Lower-case pieces of letters, at most LONGEST_PIECE long, of the public vocabulary."""
+    """Lower-case pieces of letters of the public vocabulary."""
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p.removeprefix(WORD_START).isalpha())
+    return sorted(p for p in pieces if p.removeprefix(WORD_START).isalpha())
 
 
-def parts_of(word: str) -> list[str]:
-    """The word with its start mark, cut where it is too long."""
-    marked = WORD_START + word
-    return [marked[i:i + PART_LETTERS] for i in range(0, len(marked), PART_LETTERS)]
+def words_of(text: str) -> list[str]:
+    """The text's runs of letters, in lower case."""
+    found = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # Fractions, superscripts and the like also count as word characters, but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
+class WordScores:
+    """Scores of the words seen lately, at most CACHED_WORDS besides those asked for at once.
+
+    There are two halves. Once the newer one is full, it takes the place of the older one, from which
+    words that still occur are taken over."""
+
+    def __init__(self, model: "PieceModel"):
+        self.model, self.older = model, ({}, None)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.place, self.scores = {}, np.empty((0, len(self.model.languages)))
+
+    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Each text's scores, summed over its words."""
+        if len(self.place) > CACHED_WORDS // 2:
+            self.older = self.place, self.scores
+            self._clear()
+        place, scores = self.older
+        new = {w for words in texts for w in words if w not in self.place}
+        known = [w for w in new if w in place]
+        unknown = list(new.difference(known))
+        self.place.update(zip(known + unknown, range(len(self.place), len(self.place) + len(new))))
+        self.scores = np.concatenate([self.scores, *([scores[[place[w] for w in known]]] if known else []), self.model.word_scores(unknown)])
+        return [self.scores[[self.place[w] for w in words]].sum(0) for words in texts]
 
 
 class PieceModel:
@@ -57,6 +87,7 @@ class PieceModel:
     def __init__(self, languages: list[str], pieces: list[str], probability: np.ndarray):
         self.languages = languages
         self.place = {p: i for i, p in enumerate(pieces)}
+        self.longest = max(map(len, pieces), default=1)
         # Two more rows: what is no piece has no probability, but a lone letter has a little.
         self.probability = np.vstack([probability.reshape(len(pieces), len(languages)), np.zeros(len(languages)), np.full(len(languages), UNKNOWN)])
 
@@ -64,38 +95,53 @@ class PieceModel:
         """Each word's log likelihood under each language."""
         scores, by_length = np.zeros((len(words), len(self.languages))), defaultdict(list)
         for i, word in enumerate(words):
-            for part in parts_of(word):
-                by_length[len(part)].append((i, part))
+            by_length[len(word) + 1].append(i)
         find, nothing = self.place.get, len(self.place)
-        for length, parts in by_length.items():
-            owners, parts = zip(*parts)
-            forward = np.zeros((length + 1, len(parts), len(self.languages)))
+        for length, owners in by_length.items():
+            marked = [WORD_START + words[i] for i in owners]
+            forward = np.zeros((length + 1, len(marked), len(self.languages)))
             forward[0] = 1
             for stop in range(1, length + 1):
-                for start in range(max(0, stop - LONGEST_PIECE), stop):
+                first = max(0, stop - self.longest)
+                for start in range(first, stop):
                     missing = nothing + (start == stop - 1)
-                    found = [find(p[start:stop], missing) for p in parts]
+                    found = [find(w[start:stop], missing) for w in marked]
                     forward[stop] += forward[start] * self.probability[found]
-            np.add.at(scores, list(owners), np.log(forward[length]))
+                if stop % SCALED_LETTERS == 0:
+                    scores[owners] += np.log(forward[stop])
+                    forward[first:stop + 1] /= forward[stop].copy()
+            scores[owners] += np.log(forward[length])
         return scores
 
 
-def expected_pieces(part: str, probability: dict[str, float]) -> dict[str, float]:
-    """How often each piece occurs in the part on average over its segmentations."""
-    n = len(part)
-    edges = [(i, j, probability.get(part[i:j], UNKNOWN if j == i + 1 else 0.0)) for j in range(1, n + 1) for i in range(max(0, j - LONGEST_PIECE), j)]
-    edges = [e for e in edges if e[2]]
-    forward, backward = [1.0] + [0.0] * n, [0.0] * n + [1.0]
+def expected_pieces(word: str, probability: dict[str, float], longest: int) -> dict[str, float]:
+    """How often each piece occurs in the word on average over its segmentations.
+
+    Sums over segmentations are kept as logarithms, so the word may be of any length."""
+    n = len(word)
+    edges = [(i, j, p) for j in range(1, n + 1) for i in range(max(0, j - longest), j) if (p := probability.get(word[i:j], UNKNOWN if j == i + 1 else 0.0))]
+
+    def added(a: float, b: float) -> float:
+        high, low = max(a, b), min(a, b)
+        return high + math.log1p(math.exp(low - high)) if low > -math.inf else high
+
+    forward, backward = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
     for i, j, p in edges:
-        forward[j] += forward[i] * p
+        forward[j] = added(forward[j], forward[i] + math.log(p))
     for i, j, p in sorted(edges, key=lambda e: -e[0]):
-        backward[i] += backward[j] * p
+        backward[i] = added(backward[i], backward[j] + math.log(p))
     found: dict[str, float] = defaultdict(float)
     for i, j, p in edges:
-        found[part[i:j]] += forward[i] * p * backward[j] / forward[n]
+        found[word[i:j]] += p * math.exp(forward[i] + backward[j] - forward[n])
     return found
 
 
+def _in_portions(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in order, so many at once that they stay below CHARACTERS_AT_ONCE, or one alone."""
+    portion = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+    return (part for _, part in texts.groupby(portion))
+
+
 def _labelled_words(docs: DataFrame, per_language: int) -> DataFrame:
     """``lang, word, n`` of about ``per_language`` whole texts of each language."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -117,6 +163,7 @@ def fit(docs: DataFrame, tokenizer_dir: str | None = None, per_language: int = F
     words = stored(_labelled_words(docs, per_language), "labelled-words")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     vocabulary = read_vocabulary(tokenizer_dir)
+    longest = max(map(len, vocabulary))
     model = {lang: dict.fromkeys(vocabulary, 1 / len(vocabulary)) for lang in languages}
     for _ in range(rounds if languages else 0):
         current = docs.sparkSession.sparkContext.broadcast(model)
@@ -125,9 +172,8 @@ def fit(docs: DataFrame, tokenizer_dir: str | None = None, per_language: int = F
             sums: dict[tuple[str, str], float] = defaultdict(float)
             for batch in batches:
                 for lang, word, n in batch[["lang", "word", "n"]].itertuples(index=False):
-                    for part in parts_of(word):
-                        for piece, share in expected_pieces(part, current.value[lang]).items():
-                            sums[lang, piece] += n * share
+                    for piece, share in expected_pieces(WORD_START + word, current.value[lang], longest).items():
+                        sums[lang, piece] += n * share
             yield pd.DataFrame([(*k, v) for k, v in sums.items()], columns=["lang", "piece", "n"])
 
         # At most one row for each piece of the vocabulary and each letter, by language.
@@ -150,22 +196,17 @@ def identify_language(docs: DataFrame, model: PieceModel, out: str = "lang_pred"
 
     @F.pandas_udf("struct<lang:string,score:double>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, index = shared.value, {}
-        scores = np.empty((0, len(model.languages)))
-        for texts in batches:
-            found = [(UNDETERMINED, 0.0)] * len(texts)
-            for low in range(0, len(texts), TEXTS_AT_ONCE):
-                words = [_WORDS.findall(t.lower()) if t and model.languages else [] for t in texts[low:low + TEXTS_AT_ONCE]]
-                if len(index) > CACHED_WORDS:
-                    index, scores = {}, scores[:0]
-                if new := list({w for own in words for w in own if w not in index}):
-                    index.update(zip(new, range(len(index), len(index) + len(new))))
-                    scores = np.concatenate([scores, model.word_scores(new)])
-                for i, own in enumerate(words, low):
+        model, cache = shared.value, WordScores(shared.value)
+        for batch in batches:
+            found = []
+            for texts in _in_portions(batch):
+                words = [words_of(t) if t and model.languages else [] for t in texts]
+                for own, total in zip(words, cache.of(words)):
                     if own:
-                        total = scores[[index[w] for w in own]].sum(0)
                         top = int(total.argmax())
-                        found[i] = model.languages[top], float(1 / np.exp(total - total[top]).sum())
+                        found.append((model.languages[top], float(1 / np.exp(total - total[top]).sum())))
+                    else:
+                        found.append((UNDETERMINED, 0.0))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return (docs.withColumn("_found", identify.asNondeterministic()(F.col("text")))

@@ -9,7 +9,7 @@ takes that of the nearest directory above it that has one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,18 +98,30 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORD_BREAK), lambda w: w != "")
 
 
-def _weights(lines: DataFrame, notices: DataFrame) -> DataFrame:
+def _weights(held: DataFrame, notices: DataFrame) -> DataFrame:
     """``word, idf`` of the notices' words, from the share of texts that hold them."""
-    terms = notices.select("word").distinct()
-    texts = stored(lines.select("text_key", F.explode("words").alias("word")).join(F.broadcast(terms), "word")
-                   .groupBy("text_key", "word").agg(F.lit(1).alias("one")), "notice-words")
-    total = lines.select(F.approx_count_distinct("text_key").alias("total"))
-    counts = texts.groupBy("word").agg(F.count("*").alias("texts"))
-    return (terms.join(counts, "word", "left").join(F.broadcast(total))
+    total = held.agg(F.count("*").alias("total"))
+    counts = held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    return (notices.select("word").distinct().join(counts, "word", "left").join(F.broadcast(total))
             .select("word", (F.log((F.col("total") + 1) / (F.coalesce("texts", F.lit(0)) + 1)) + 0.1).alias("idf"), F.log(F.col("total") + 1).alias("rare")))
 
 
-def _windows(texts: DataFrame, anchors: list[Row], vocabulary: list[str]) -> DataFrame:
+def _can_match(vectors: list[Row], vocabulary: Column) -> Callable[[Column], Column]:
+    """Whether some words can reach SIMILAR to a notice: no cosine is above the root of the summed
+    squares of the weights that the notice gives to the words it shares. So this loses no match."""
+    squares: dict[int, list] = {}
+    for r in vectors:
+        squares.setdefault(r.notice, []).extend((F.lit(r.word), F.lit(r.w ** 2)))
+    maps = F.array(*(F.create_map(*s) for s in squares.values()))
+
+    def test(words: Column) -> Column:
+        total = lambda m: F.aggregate(F.array_intersect(words, vocabulary), F.lit(0.0), lambda sum, w: sum + F.coalesce(F.try_element_at(m, w), F.lit(0.0)))
+        return F.exists(maps, lambda m: total(m) >= SIMILAR**2 - 1e-9)
+
+    return test
+
+
+def _windows(texts: DataFrame, anchors: list[Row], can_match: Callable[[Column], Column]) -> DataFrame:
     """``text_key, line, start, words`` of each window where a notice would lie if a telling word were its own.
 
     ``texts`` has the words of each line, ``anchors`` each telling word's place and its notice's length."""
@@ -117,20 +129,16 @@ def _windows(texts: DataFrame, anchors: list[Row], vocabulary: list[str]) -> Dat
     for word, place, length in anchors:
         places.setdefault(word, []).append(F.struct(F.lit(place).alias("place"), F.lit(length).alias("length")))
     if not places:
-        return texts.select("text_key", F.lit(0).alias("line"), F.lit(0).alias("start"), F.flatten("lines").alias("words")).limit(0)
+        return texts.select("text_key", F.lit(0).alias("line"), F.lit(0).cast("long").alias("start"), F.flatten("lines").alias("words")).limit(0)
     known = F.create_map(*(x for word, found in places.items() for x in (F.lit(word), F.array(*found))))
-    terms = F.array(*map(F.lit, vocabulary))
     flat = (texts.select("text_key", F.flatten("lines").alias("all"), F.flatten(F.transform("lines", lambda x, i: F.array_repeat(i, F.size(x)))).alias("of"))
             .where(F.arrays_overlap("all", F.map_keys(known))))
     hits = F.filter(F.transform("all", lambda w, i: F.struct(i.alias("at"), F.try_element_at(known, w).alias("found"))), lambda h: h["found"].isNotNull())
     starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(h["found"], lambda p: F.struct(
         F.greatest(h["at"] - p["place"], F.lit(0)).alias("start"), p["length"].alias("length"))))))
     windows = F.transform(starts, lambda s: F.struct(
-        F.get("of", s["start"]).alias("line"), (s["start"] * 1000 + s["length"]).alias("start"), F.slice("all", s["start"] + 1, s["length"]).alias("words")))
-    # Words of no notice weigh most, so with more of them than the square of the others a window is below SIMILAR.
-    own = lambda w: F.size(F.filter(w["words"], lambda x: F.array_contains(terms, x)))
-    likely = F.filter(windows, lambda w: F.size(F.array_except(w["words"], terms)) <= own(w) * own(w))
-    return flat.select("text_key", F.inline(likely))
+        F.get("of", s["start"]).alias("line"), (s["start"].cast("long") * 1000 + s["length"]).alias("start"), F.slice("all", s["start"] + 1, s["length"]).alias("words")))
+    return flat.select("text_key", F.inline(F.filter(windows, lambda w: can_match(w["words"]))))
 
 
 def matched_lines(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
@@ -141,31 +149,36 @@ def matched_lines(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     rows = [(i, *row) for i, row in enumerate((name, text) for name, texts in notices.items() for text in texts)]
     terms = stored(spark.createDataFrame(rows, "notice int, license string, text string").withColumn("words", _words(F.col("text")))
                    .select("notice", "license", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")), "notice-terms")
-    contents = files.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.filter(F.split("text", LINE_BREAK), lambda x: F.trim(x) != "").alias("contents"))
-    texts = contents.select("text_key", F.transform("contents", _words).alias("lines"))
-    lines = texts.select("text_key", F.posexplode("lines").alias("line", "words"))
-    weights = stored(_weights(lines, terms), "notice-weights")
-    vectors = terms.groupBy("notice", "license", "word").agg(F.count("*").alias("n")).join(weights, "word").withColumn("w", F.col("n") * F.col("idf"))
+    vocabulary = F.array(*(F.lit(r.word) for r in terms.select("word").distinct().orderBy("word").collect()))  # the notices' words
+    texts = files.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.split("text", LINE_BREAK).alias("contents"))
+    held = stored(texts.select("text_key", F.array_intersect(F.flatten(F.transform("contents", _words)), vocabulary).alias("words")).dropDuplicates(["text_key"]), "held-notice-words")
+    weights = stored(_weights(held, terms), "notice-weights")
+    vectors = terms.select("notice", "license", "word").distinct().join(weights, "word").withColumn("w", F.col("idf"))
     vectors = vectors.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w")**2).over(Window.partitionBy("notice"))))
     # Without its weightier words a text stays below SIMILAR to a notice, so it must hold one of them.
     light = F.sum(F.col("w")**2).over(Window.partitionBy("notice").orderBy("w", "word"))
     vectors = stored(vectors.withColumn("telling", light >= SIMILAR**2).select("notice", "license", "word", "w", "telling"), "notice-vectors")
     telling = terms.join(vectors.where("telling").select("notice", "word"), ["notice", "word"]).select("word", "place", "length").distinct().collect()
-    vocabulary = [r.word for r in weights.select("word").collect()]  # like the telling words, at most those of the notices
-    known = F.array(*(F.lit(w) for w in sorted({r.word for r in telling})))
-    whole = lines.where(F.arrays_overlap("words", known)).select("text_key", "line", F.lit(-1).alias("start"), "words")
-    windows = _windows(texts, [r for r in telling if r.length >= WINDOW_WORDS], vocabulary)
+    can_match = _can_match(vectors.select("notice", "word", "w").collect(), vocabulary)
+    # Most texts hold too few of any notice's words and aren't looked at again.
+    likely = texts.join(stored(held.where(can_match(F.col("words"))).select("text_key"), "likely-texts"), "text_key", "left_semi")
+    likely = likely.select("text_key", F.transform(F.filter("contents", lambda x: F.trim(x) != ""), _words).alias("lines"))
+    lines = likely.select("text_key", F.posexplode("lines").alias("line", "words"))
+    whole = lines.where(can_match(F.col("words"))).select("text_key", "line", F.lit(-1).cast("long").alias("start"), "words")
+    windows = _windows(likely, [r for r in telling if r.length >= WINDOW_WORDS], can_match)
     place = ["text_key", "line", "start"]
-    held = whole.union(windows).distinct().select(*place, F.explode("words").alias("word")).groupBy(*place, "word").agg(F.count("*").alias("n"))
+    held = whole.union(windows).distinct().select(*place, F.explode(F.array_distinct("words")).alias("word"))
     rare = weights.agg(F.max("rare").alias("most"))
     own = stored(held.join(F.broadcast(weights.select("word", "idf")), "word", "left").join(F.broadcast(rare))
-                 .select(*place, "word", (F.col("n") * F.coalesce("idf", "most")).alias("v")), "held-words")
+                 .select(*place, "word", F.coalesce("idf", "most").alias("v")), "held-words")
     size = own.groupBy(place).agg(F.sqrt(F.sum(F.col("v")**2)).alias("size"))
     dots = own.join(F.broadcast(vectors), "word").groupBy(*place, "notice", "license").agg(F.sum(F.col("v") * F.col("w")).alias("dot"))
     found = (dots.join(size, place).withColumn("cosine", F.round(F.col("dot") / F.col("size"), 9)).where(F.col("cosine") >= SIMILAR)
              .groupBy(place).agg(F.max(F.struct("cosine", "license")).alias("best")).select(*place, "best.license", "best.cosine"))
-    tags = (contents.select("text_key", F.posexplode("contents").alias("line", "content")).where(F.col("content").contains("SPDX-License-Identifier:"))
-            .select("text_key", "line", F.lit(-2).alias("start"), F.regexp_replace(F.regexp_extract("content", SPDX_TAG, 1), r"-only\b|-or-later\b|\+", "").alias("license"), F.lit(1.0).alias("cosine")))
+    tagged = files.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        F.xxhash64("text").alias("text_key"), F.posexplode(F.filter(F.split("text", LINE_BREAK), lambda x: F.trim(x) != "")).alias("line", "content"))
+    name = F.regexp_replace(F.regexp_extract("content", SPDX_TAG, 1), r"-only\b|-or-later\b|\+", "")
+    tags = tagged.select("text_key", "line", F.lit(-2).cast("long").alias("start"), name.alias("license"), F.lit(1.0).alias("cosine"))
     return found.union(tags.where("license != ''").distinct())
 
 
@@ -196,8 +209,10 @@ def scan_licenses(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
             .drop("_text_key", "_directory", "_own", "_inherited"))
 
 
-def page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's license; its address without scheme and query is its path."""
+def text_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license of each page and document. A page's address without scheme and query is its path;
+    a document has none and so inherits nothing."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
-        "page_id", F.regexp_replace("url", r"^[a-z]+://|/?[?#].*$|/$", "").alias("path"), F.col("html").alias("text"))
-    return scan_licenses(pages).select("page_id", "path", "license", "license_from", "license_score")
+        F.lit("pages").alias("kind"), F.col("page_id").alias("id"), F.regexp_replace("url", r"^[a-z]+://|/?[?#].*$|/$", "").alias("path"), F.col("html").alias("text"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.lit("documents").alias("kind"), F.col("doc_id").alias("id"), F.lit(None).cast("string").alias("path"), "text")
+    return scan_licenses(pages.unionByName(docs)).select("kind", "id", "path", "license", "license_from", "license_score")

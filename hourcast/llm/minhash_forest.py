@@ -34,6 +34,8 @@ LEAST_AGREEMENT = SIMILAR - 5 * (SIMILAR * (1 - SIMILAR) / (TREES * DEPTHS[0]))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _SEEDS = np.random.default_rng(3).integers(1, 2**63, TREES * DEPTHS[0], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Powers for texts of up to so many bytes are kept for the next text.
+KEPT_BYTES = 1 << 18
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -43,6 +45,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers_up_to(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse, at least ``size`` of each."""
+    if size <= len(_powers[0]):
+        return _powers
+    found = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(max(size, min(2 * size, KEPT_BYTES)), base)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps))
+    if size <= KEPT_BYTES:
+        _powers[:] = found
+    return found
+
+
 def shingles(text: str) -> np.ndarray:
     """Hashes of the text's runs of five words, without repeats. Words are parted by blanks and
     compared in lower case; a text of fewer words is one shingle, a text without words has none."""
@@ -52,13 +68,9 @@ def shingles(text: str) -> np.ndarray:
     starts, stops = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    if len(_powers[0]) <= len(data):
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(2 * len(data) + 1, base)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data.astype(np.uint64) * _powers[0][:len(data)], dtype=np.uint64)])
-    words = _mixed((sums[stops] - sums[starts]) * _powers[1][starts])
+    powers, inverses = _powers_up_to(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data.astype(np.uint64) * powers[:len(data)], dtype=np.uint64)])
+    words = _mixed((sums[stops] - sums[starts]) * inverses[starts])
     n = max(1, len(words) - SHINGLE_WORDS + 1)
     total = np.zeros(n, np.uint64)
     for i in range(min(SHINGLE_WORDS, len(words))):

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.session import shared_dir
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Has Spark pass rows to Python a few megabytes at a time from now on.
+
+    Texts are long, and each Python worker holds several copies of its batch beside the executor's."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def stored(df: DataFrame, label: str, bucket_by: str | None = None) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 

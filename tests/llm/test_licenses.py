@@ -1,6 +1,6 @@
 import re
 
-from hourcast.llm.licenses import page_licenses, scan_licenses
+from hourcast.llm.licenses import scan_licenses, text_licenses
 
 
 def test_inheritance(spark):
@@ -42,10 +42,24 @@ code"""
     assert {p: found[p] for p in files} == {p: name for p, (_, name) in files.items()}
 
 
-def test_pages_with_notices(spark, data_root):
-    pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").collect()}
+def test_notice_at_the_end_of_a_very_long_text(spark):
+    long = "word " * 2_200_000 + "\nReleased under the MIT License"
+    rows = [("a/long.txt", long), *((f"x/{i}.py", f"text number {i}") for i in range(30))]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found["a/long.txt"] == "MIT" and found["x/1.py"] is None
+
+
+def test_common_words_of_a_notice_are_no_match(spark):
+    """Made-up German lines: one of their words is also the name of a license."""
+    rows = [(f"{i}.txt", f"Haus {i} steht mit Garten\nund mit Hof") for i in range(300)]
+    assert scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("license is not null").count() == 0
+
+
+def test_texts_with_notices(spark, data_root):
     names = {"Apache-2.0": "Apache License, Version 2.0", "MIT": "the MIT License", "GPL-3.0": "GNU General Public License, version 3", "CC-BY-NC-4.0": "CC BY-NC 4.0"}
-    expected = {i: {n for n, notice in names.items() if re.search(re.escape(notice), html)} for i, html in pages.items()}
-    rows = page_licenses(spark, f"{data_root}/sf0.1").collect()
-    own = {r.page_id: r.license for r in rows if r.license_from == "file"}
-    assert len(rows) == len(pages) and own.keys() == {i for i, found in expected.items() if found} and all(own[i] in expected[i] for i in own)
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").selectExpr("'pages' kind", "page_id id", "html text")
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").selectExpr("'documents' kind", "doc_id id", "text")
+    expected = {(r.kind, r.id): {n for n, notice in names.items() if re.search(re.escape(notice), r.text or "")} for r in pages.union(docs).collect()}
+    rows = text_licenses(spark, f"{data_root}/sf0.1").collect()
+    own = {(r.kind, r.id): r.license for r in rows if r.license_from == "file"}
+    assert len(rows) == len(expected) and own.keys() == {i for i, found in expected.items() if found} and all(own[i] in expected[i] for i in own)
