@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import byte_pairs, language_pieces, minhash_forest, mixing, personal_data
-from hourcast.llm.storage import stored
+from hourcast.llm.storage import in_small_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a word and sets ``lang`` to the language found in the text.
 
     If no document says its language, there is nothing to learn and ``lang`` stays as it is."""
+    in_small_batches(spark)
     model = language_pieces.fit(docs.where(~language_pieces.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -26,11 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-equal texts."""
+    in_small_batches(spark)
     return minhash_forest.one_of_each(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Masks personal data and words that reveal it, and counts the characters anew."""
+    in_small_batches(spark)
     masked = personal_data.mask_personal_data(personal_data.find_personal_data(docs, "_found"), "_found")
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -42,6 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in place of texts."""
+    in_small_batches(spark)
     encoded = byte_pairs.encode_texts(docs).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
 
