@@ -1,4 +1,4 @@
-"""hourcast: hourly demand forecasting per zone on Spark.
+"""hourcast: hourly demand prediction per zone on Spark.
 
 Raw trip records become a gap-free zone-by-hour demand panel, lag / trailing-window /
 calendar features derived from one specification on batch and streaming inputs, MLlib

@@ -1,4 +1,4 @@
-"""Forecast error aggregates and prediction post-processing."""
+"""Prediction error aggregates and prediction post-processing."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Splits, folds, samples and forecast error reports."""
+"""Splits, folds, samples and prediction error reports."""
 
 from __future__ import annotations
 

@@ -163,8 +163,8 @@ def live_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                                "open_count", "events", "late_events", "max_late_hours"), "zone_id"))
 
 
-def forecast_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecast request's zones in request order (repeats kept) with the demand model's
+def requested_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request's zones in request order (repeats kept) with the demand model's
     prediction on the zone's live record, clipped at 0 and rounded for serving; a zone with
     no live record is flagged as missing, a bad token has a null zone."""
     from hourcast.functions.metrics import serving_round

@@ -68,7 +68,7 @@ def expanding_window_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-zone errors of the same-hour-last-week forecast on the test weeks."""
+    """Per-zone errors of the same-hour-last-week prediction on the test weeks."""
     table = feature_table(spark, data_dir)
     _, test = evaluation.train_test(table)
     scored = test.select("zone_id", "trip_count", F.col("lag_168").cast("double").alias("predicted"))
@@ -182,8 +182,8 @@ def parameter_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.parameter_importance(read_trials(spark, data_dir))
 
 
-def forecast_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecast request's zones in request order with the zone's current prediction;
+def requested_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request's zones in request order with the zone's current prediction;
     bad tokens have a null zone, zones without a prediction are flagged as not found."""
     parsed = serving.parse_request(read_requests(spark, data_dir))
     return serving.request_lookup(parsed, serving.latest_predictions(read_prediction_log(spark, data_dir)))
