@@ -30,8 +30,8 @@ FITTED_TEXTS_PER_LANGUAGE = 300
 FITTING_ROUNDS = 2
 UNDETERMINED = "und"
 #: Words whose scores a task keeps, about 200 bytes each, and characters of text that it looks at together.
-CACHED_WORDS = 600_000
-CHARACTERS_AT_ONCE = 2_000_000
+CACHED_WORDS = 300_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 

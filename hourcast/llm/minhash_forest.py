@@ -242,5 +242,6 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     found = stored(keys.join(near_equal_texts(docs), "text_key", "left").select("doc_id", "class_key", "n_links"), "document-classes")
     names = found.where("class_key is not null").groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return found.join(names, "class_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    linked = found.join(names, "class_key").select("doc_id", "class_id", "n_links")
+    # Most documents are like no other; a join would bring them all to one task.
+    return linked.union(found.where("class_key is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).alias("n_links")))
