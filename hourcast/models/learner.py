@@ -145,7 +145,11 @@ def fit(train: DataFrame, evaluation: DataFrame | None, feature_cols=MODEL_FEATU
         if start:
             left.persist(StorageLevel.MEMORY_AND_DISK)
         while len(trees) < min(start + BLOCK_ROUNDS, settings.n_estimators):
-            trees += settings.tree(len(trees), max_bins).fit(rest(left, trees[start:], weights[start:])).trees
+            # A tree reads its rows several times.
+            own = left if len(trees) == start else rest(left, trees[start:], weights[start:]).persist(StorageLevel.MEMORY_AND_DISK)
+            trees += settings.tree(len(trees), max_bins).fit(own).trees
+            if own is not left:
+                own.unpersist()
             weights.append(settings.learning_rate if weights else 1.0)
         if start:
             left.unpersist()

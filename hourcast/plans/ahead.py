@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.metrics import clip_at_zero, serving_round
-from hourcast.functions.time import calendar_columns, cyclical_hour, from_hour_index, hour_index, ntz_literal
+from hourcast.functions.metrics import clip_at_zero, error_aggregates, serving_round
+from hourcast.functions.time import add_hours, calendar_columns, cyclical_hour, from_hour_index, hour_index, ntz_literal
 from hourcast.models import learner
 from hourcast.operators import cleaning, evaluation, features, panel
 from hourcast.plans import modeling, offline, reports
@@ -28,32 +28,47 @@ def inputs_from_history(history: Column, bucket: Column) -> list[Column]:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
+    def deviation(values: Column, k: int) -> Column:
+        # Summed up as the feature table does it, to the last bit: a split may lie right on a value.
+        def add(a: Column, x: Column) -> Column:
+            n, d = a["n"] + 1, x - a["mean"]
+            return F.struct(n.alias("n"), (a["mean"] + d / n).alias("mean"), (a["squares"] + d * (d - d / n)).alias("squares"))
+
+        nothing = F.struct(*(F.lit(0.0).alias(c) for c in ("n", "mean", "squares")))
+        return F.aggregate(values, nothing, add, lambda a: F.sqrt(a["squares"] / (k - 1)))
+
     cols = [F.element_at(history, -n).alias(f"lag_{n}") for n in DEFAULT_SPEC.lags]
     cols += [(total(last(k)) / k).alias(f"rolling_mean_{k}") for k in DEFAULT_SPEC.means]
-    cols += [F.sqrt(total(F.transform(last(k), lambda x: (x - total(last(k)) / k) ** 2)) / (k - 1)).alias(f"rolling_std_{k}") for k in DEFAULT_SPEC.stds]
+    cols += [deviation(last(k), k).alias(f"rolling_std_{k}") for k in DEFAULT_SPEC.stds]
     return [*calendar_columns(bucket, DEFAULT_SPEC.weekday_base), *cols, *cyclical_hour(F.hour(bucket))]
 
 
-def predict_ahead(model, demand: DataFrame, start: dt.datetime, path: str, hours: int = HOURS_AHEAD) -> DataFrame:
-    """``zone_id, time_bucket, step, lag_1, lag_168, predicted`` for each zone of the panel and each of
-    the ``hours`` from ``start`` on, where the panel ends.
+def predict_ahead(model, demand: DataFrame, start: dt.datetime, path: str, hours: int = HOURS_AHEAD, origins: int = 1) -> DataFrame:
+    """``start, zone_id, time_bucket, step, lag_1, lag_168, predicted`` for each zone of the panel and each
+    of the ``hours`` from ``start`` on, and again from each further hour, ``origins`` in all.
 
-    Each step scores all zones at once and appends the predictions to their histories, so later steps
-    take them for counts. Each step's histories are written below ``path``, which keeps the plan short."""
-    horizon = DEFAULT_SPEC.horizon
+    From an origin on, the zone's own predictions stand in for its counts. Each step scores all zones and
+    origins at once and appends the predictions to their histories, which are written below ``path``:
+    that keeps the plan short."""
+    horizon, spark = DEFAULT_SPEC.horizon, demand.sparkSession
     recent = demand.where(F.col("time_bucket") >= ntz_literal(start - dt.timedelta(hours=horizon)))
     row = F.struct("time_bucket", F.col("trip_count").cast("double").alias("n"))
-    state = recent.groupBy("zone_id").agg(F.sort_array(F.collect_list(row)).alias("rows")).select("zone_id", F.col("rows.n").alias("history"))
+    counts = recent.groupBy("zone_id").agg(F.sort_array(F.collect_list(row)).alias("rows")).select("zone_id", F.col("rows.n").alias("counts"))
+    origin = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(origins - 1))).alias("later"))
+    state = (origin.select("zone_id", from_hour_index(hour_index(ntz_literal(start)) + F.col("later")).alias("start"),
+                           F.slice("counts", F.col("later") + 1, horizon).alias("history"))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "zone_id", "start"))
     for step in range(hours):
-        bucket = ntz_literal(start + dt.timedelta(hours=step))
-        rows = state.select("zone_id", bucket.alias("time_bucket"), "history", *inputs_from_history(F.slice("history", -horizon, horizon), bucket))
+        bucket = add_hours("start", step)
+        rows = state.select("zone_id", "start", bucket.alias("time_bucket"), "history", *inputs_from_history(F.slice("history", -horizon, horizon), bucket))
         own = f"{path}/step={step}"
-        model.transform(rows).select("zone_id", F.concat("history", F.array(clip_at_zero(learner.RAW))).alias("history")).write.mode("overwrite").parquet(own)
-        state = demand.sparkSession.read.parquet(own)
-    ahead = state.select("zone_id", "history", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
+        model.transform(rows).select("zone_id", "start", F.concat("history", F.array(clip_at_zero(learner.RAW))).alias("history")).write.mode(
+            "overwrite").parquet(own)
+        state = spark.read.parquet(own)
+    ahead = state.select("zone_id", "start", "history", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
     at = F.size("history") - hours + F.col("step")  # place of the step's own prediction
     return ahead.select(
-        "zone_id", from_hour_index(hour_index(ntz_literal(start)) + F.col("step") - 1).alias("time_bucket"), "step",
+        "start", "zone_id", from_hour_index(hour_index("start") + F.col("step") - 1).alias("time_bucket"), "step",
         F.element_at("history", at - 1).alias("lag_1"), F.element_at("history", at - 168).cast("long").alias("lag_168"), F.element_at("history", at).alias("predicted"))
 
 
@@ -63,7 +78,29 @@ def day_ahead_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     model = modeling.load_demand_model(spark, data_dir)
     end = cleaning.resolve_range(read_trips(spark, data_dir)).end
-    return predict_ahead(model, offline.demand_panel(spark, data_dir), end, store_dir(spark, data_dir, "day-ahead"))
+    return predict_ahead(model, offline.demand_panel(spark, data_dir), end, store_dir(spark, data_dir, "day-ahead")).drop("start")
+
+
+def day_ahead_backtest(spark: SparkSession, data_dir: str, settings: learner.TreeSettings = modeling.MODEL_SETTINGS) -> DataFrame:
+    """How the error of day-ahead predictions grows with the hours ahead: ``step, pairs, rmse, mae,
+    last_week_rmse``.
+
+    The saved demand model predicts every zone from each hour of the test weeks that has a whole day of
+    counts from it on. ``last_week_rmse`` is the error of the count a week before the predicted hour. An
+    error when no model has been saved."""
+    ensure_checkpoint_dir(spark)
+    model = modeling.load_demand_model(spark, data_dir, settings)
+    _, test = evaluation.train_test(offline.feature_frame(spark, data_dir))
+    first, last = test.agg(F.min("time_bucket"), F.max("time_bucket")).first()
+    origins = int((last - first) / dt.timedelta(hours=1)) + 2 - HOURS_AHEAD
+    if origins < 1:
+        raise ValueError("the test period is shorter than a day")
+    demand = offline.demand_panel(spark, data_dir)
+    ahead = predict_ahead(model, demand, first, store_dir(spark, data_dir, "day-ahead-backtest"), origins=origins)
+    pairs = ahead.join(demand, ["zone_id", "time_bucket"])
+    rmse, mae, _ = error_aggregates("trip_count", "predicted")
+    last_week, *_ = error_aggregates("trip_count", "lag_168")
+    return pairs.groupBy("step").agg(F.count("*").alias("pairs"), rmse, mae, last_week.alias("last_week_rmse"))
 
 
 def replayed_hours(events: DataFrame) -> DataFrame:

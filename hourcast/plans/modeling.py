@@ -9,6 +9,8 @@ load it, and train and save it when it is missing.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -192,6 +194,32 @@ def low_importance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.low_importance(mean_abs_shap(spark, data_dir))
 
 
+def model_ageing(spark: SparkSession, data_dir: str, settings: learner.TreeSettings = MODEL_SETTINGS) -> DataFrame:
+    """How a model's error grows with its age: ``trained_month, test_month, age_months, test_rows, rmse,
+    mae, lag_1_rmse``.
+
+    At the end of every month but the last a model is fitted on the rows so far, the latest two weeks
+    serving early stopping, and predicts each later month. ``lag_1_rmse`` is the error of the count an
+    hour before. The fits run side by side; none is saved as the demand model."""
+    month = F.trunc(F.col("time_bucket").cast("date"), "month")
+    table = offline.feature_frame(spark, data_dir).withColumn("month", month)
+    months = sorted(r["month"] for r in table.select("month").distinct().collect())
+
+    def errors(trained) -> DataFrame:
+        model = learner.fit(*evaluation.train_test(table.where(F.col("month") <= F.lit(trained))), MODEL_FEATURES, settings).model
+        scored = learner.score(model, table.where(F.col("month") > F.lit(trained)), MODEL_FEATURES, extra=("trip_count", "lag_1"))
+        rmse, mae, _ = error_aggregates("trip_count", "predicted")
+        last_hour, *_ = error_aggregates("trip_count", "lag_1")
+        found = scored.groupBy(month.alias("test_month")).agg(F.count("*").alias("test_rows"), rmse, mae, last_hour.alias("lag_1_rmse"))
+        age = F.months_between("test_month", F.lit(trained)).cast("int")
+        return found.select(F.lit(trained).alias("trained_month"), "test_month", age.alias("age_months"), "test_rows", "rmse", "mae", "lag_1_rmse")
+
+    if len(months) < 2:
+        raise ValueError("the age of a model shows from two months on")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return reduce(DataFrame.union, pool.map(errors, months[:-1]))
+
+
 # Feature experiments on the candidate table.
 
 def runner(spark: SparkSession, data_dir: str) -> experiments.FeatureSetRunner:

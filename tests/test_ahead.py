@@ -1,13 +1,14 @@
 import datetime as dt
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourcast.models import learner
 from hourcast.operators.cleaning import replay_events
-from hourcast.plans import ahead, reports
+from hourcast.plans import ahead, modeling, reports
 from hourcast.spec import MODEL_FEATURES
 
 START = dt.datetime(2024, 3, 4)
@@ -98,3 +99,46 @@ def test_new_rounds_are_merged_into_the_stored_history(spark, data_root, scratch
     for rounds in (log.where(F.col("log_id") <= middle), log, log):
         merged = reports.merge_rounds(spark, rounds, scratch + "/history").select("zone_id", "bucket", "predicted")
         assert sorted(merged.collect()) == sorted(reports.serving.prediction_history(rounds).collect())
+
+
+def test_later_origins_see_only_what_came_before_them(spark, scratch):
+    spark.sparkContext.setCheckpointDir(scratch)
+    rows = [(z, START - dt.timedelta(hours=180 - h), (7 * h * z) % 11) for z in (1, 2) for h in range(210)]
+
+    class Plain:
+        def transform(self, rows):
+            return rows.withColumn(learner.RAW, (F.col("lag_1") + F.col("rolling_mean_6") + F.col("lag_168")) / 3)
+
+    def predicted(known, start, origins):
+        panel = spark.createDataFrame(known, "zone_id int, time_bucket timestamp_ntz, trip_count long")
+        return {(r.start, r.zone_id, r.step): r.predicted for r in ahead.predict_ahead(Plain(), panel, start, f"{scratch}/{start:%d%H}-{origins}", 4, origins).collect()}
+
+    together = predicted(rows, START, 3)
+    assert len(together) == 3 * 2 * 4
+    for later in range(3):
+        start = START + dt.timedelta(hours=later)
+        alone = predicted([r for r in rows if r[1] < start], start, 1)
+        assert alone == {k: v for k, v in together.items() if k[0] == start}
+
+
+def test_backtest_and_ageing_of_the_model(spark, scratch):
+    spark.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    trips, small = made_up_trips(spark, scratch), learner.TreeSettings(num_leaves=8, n_estimators=3)
+    with pytest.raises(FileNotFoundError):
+        ahead.day_ahead_backtest(spark, scratch, small)
+    model, _ = modeling.demand_model(spark, scratch, small)
+    steps = {r.step: r for r in ahead.day_ahead_backtest(spark, scratch, small).collect()}
+    assert sorted(steps) == list(range(1, 25)) and {r.pairs for r in steps.values()} == {2 * 313}
+    _, _, test = modeling.split_tables(spark, scratch)
+    hour, n = dt.timedelta(hours=1), Counter((r.pu_location_id, r.pickup_datetime.replace(minute=0)) for r in trips.collect())
+    last = dt.datetime(2024, 2, 29, 23)
+    first = [r for r in learner.score(model, test, MODEL_FEATURES, extra=("trip_count",)).collect() if r.time_bucket <= last - 23 * hour]
+    assert steps[1].rmse == pytest.approx(statistics.fmean((r.predicted - r.trip_count) ** 2 for r in first) ** 0.5)
+    ends = [(z, last - k * hour) for z in (5, 9) for k in range(313)]
+    assert steps[24].last_week_rmse == pytest.approx(statistics.fmean((n[z, t] - n[z, t - 168 * hour]) ** 2 for z, t in ends) ** 0.5)
+
+    row, = modeling.model_ageing(spark, scratch, small).collect()
+    assert row[:4] == (dt.date(2024, 1, 1), dt.date(2024, 2, 1), 1, 2 * 29 * 24)
+    february = [(z, last - k * hour) for z in (5, 9) for k in range(29 * 24)]
+    assert row.lag_1_rmse == pytest.approx(statistics.fmean((n[z, t] - n[z, t - hour]) ** 2 for z, t in february) ** 0.5)
+    assert 0 < row.mae <= row.rmse < row.lag_1_rmse
