@@ -1,13 +1,14 @@
 """Model behaviour on a planted signal: it learns, explains additively, and the experiment
 runner and early stopping follow their rules."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourcast.functions.metrics import error_aggregates
-from hourcast.models import experiments, explain, learner
+from hourcast.models import experiments, explain, learner, tuning
 from hourcast.operators import evaluation, features
 from hourcast.spec import DEFAULT_SPEC, MODEL_FEATURES
 
@@ -146,3 +147,12 @@ def test_runner_rules_with_a_stated_learner(spark, planted, monkeypatch):
     combined = experiments.combined_selection(runner)
     assert [r["feature_set"] for r in combined] == ["combined", "original"]
     assert combined[1]["n_features"] == 11
+
+
+def test_cross_validation_finds_a_planted_signal(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(z, start + dt.timedelta(hours=h), h % 24, 10 * (h % 24 >= 12)) for z in (1, 2) for h in range(300)]
+    folded = tuning.with_folds(spark.createDataFrame(rows, "zone_id int, time_bucket timestamp_ntz, hour_of_day int, trip_count long"))
+    found = tuning.cross_validate(folded, learner.TreeSettings(num_leaves=4, n_estimators=2, feature_fraction=1.0, min_child_samples=1), ("hour_of_day",), parallelism=5)
+    assert [(r["fold"], r["train_rows"], r["validation_rows"]) for r in found] == [(i, 100 * (i + 1), 100) for i in range(5)]
+    assert all(r["rmse"] < 0.01 for r in found)
