@@ -108,17 +108,20 @@ def _weights(held: DataFrame, notices: DataFrame) -> DataFrame:
 
 def _can_match(vectors: list[Row], vocabulary: Column) -> Callable[[Column], Column]:
     """Whether some words can reach SIMILAR to a notice: no cosine is above the root of the summed
-    squares of the weights that the notice gives to the words it shares. So this loses no match."""
+    squares of the weights that the notice gives to the words it shares. So this loses no match.
+    Words without a telling one can't reach it, which is quick to see and settles most cases."""
     squares: dict[int, list] = {}
     for r in vectors:
         squares.setdefault(r.notice, []).extend((F.lit(r.word), F.lit(r.w ** 2)))
     maps = F.array(*(F.create_map(*s) for s in squares.values()))
+    telling = F.array(*(F.lit(w) for w in sorted({r.word for r in vectors if r.telling})))
 
-    def test(words: Column) -> Column:
-        total = lambda m: F.aggregate(F.array_intersect(words, vocabulary), F.lit(0.0), lambda sum, w: sum + F.coalesce(F.try_element_at(m, w), F.lit(0.0)))
+    def reached(shared: Column) -> Column:
+        total = lambda m: F.aggregate(shared, F.lit(0.0), lambda sum, w: sum + F.coalesce(F.try_element_at(m, w), F.lit(0.0)))
         return F.exists(maps, lambda m: total(m) >= SIMILAR**2 - 1e-9)
 
-    return test
+    # As the only element of an array, the shared words are worked out once and not for each notice.
+    return lambda words: F.arrays_overlap(words, telling) & F.exists(F.array(F.array_intersect(words, vocabulary)), reached)
 
 
 def _windows(texts: DataFrame, anchors: list[Row], can_match: Callable[[Column], Column]) -> DataFrame:
@@ -150,19 +153,21 @@ def matched_lines(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     terms = stored(spark.createDataFrame(rows, "notice int, license string, text string").withColumn("words", _words(F.col("text")))
                    .select("notice", "license", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")), "notice-terms")
     vocabulary = F.array(*(F.lit(r.word) for r in terms.select("word").distinct().orderBy("word").collect()))  # the notices' words
-    texts = files.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.split("text", LINE_BREAK).alias("contents"))
-    held = stored(texts.select("text_key", F.array_intersect(F.flatten(F.transform("contents", _words)), vocabulary).alias("words")).dropDuplicates(["text_key"]), "held-notice-words")
+    texts = files.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+    all_words = F.split(F.lower(F.regexp_replace("text", LINE_BREAK, "\n")), WORD_BREAK)
+    held = stored(texts.select("text_key", F.array_intersect(all_words, vocabulary).alias("words")).dropDuplicates(["text_key"]), "held-notice-words")
     weights = stored(_weights(held, terms), "notice-weights")
     vectors = terms.select("notice", "license", "word").distinct().join(weights, "word").withColumn("w", F.col("idf"))
     vectors = vectors.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w")**2).over(Window.partitionBy("notice"))))
     # Without its weightier words a text stays below SIMILAR to a notice, so it must hold one of them.
     light = F.sum(F.col("w")**2).over(Window.partitionBy("notice").orderBy("w", "word"))
-    vectors = stored(vectors.withColumn("telling", light >= SIMILAR**2).select("notice", "license", "word", "w", "telling"), "notice-vectors")
+    vectors = stored(vectors.withColumn("telling", light >= SIMILAR**2 - 1e-9).select("notice", "license", "word", "w", "telling"), "notice-vectors")
     telling = terms.join(vectors.where("telling").select("notice", "word"), ["notice", "word"]).select("word", "place", "length").distinct().collect()
-    can_match = _can_match(vectors.select("notice", "word", "w").collect(), vocabulary)
+    can_match = _can_match(vectors.select("notice", "word", "w", "telling").collect(), vocabulary)
     # Most texts hold too few of any notice's words and aren't looked at again.
     likely = texts.join(stored(held.where(can_match(F.col("words"))).select("text_key"), "likely-texts"), "text_key", "left_semi")
-    likely = likely.select("text_key", F.transform(F.filter("contents", lambda x: F.trim(x) != ""), _words).alias("lines"))
+    contents = F.filter(F.split("text", LINE_BREAK), lambda x: F.trim(x) != "")
+    likely = stored(likely.dropDuplicates(["text_key"]).select("text_key", F.transform(contents, _words).alias("lines")), "likely-lines")
     lines = likely.select("text_key", F.posexplode("lines").alias("line", "words"))
     whole = lines.where(can_match(F.col("words"))).select("text_key", "line", F.lit(-1).cast("long").alias("start"), "words")
     windows = _windows(likely, [r for r in telling if r.length >= WINDOW_WORDS], can_match)
