@@ -2,20 +2,21 @@
 
 Fits are independent distributed MLlib jobs; the runner submits several at once from a
 small thread pool so that short tree-growing stages of different fits share the cluster.
-Results are tiny (one row per fit) and memoised per feature list, so experiments that
-share a fit (the baseline, the pruned set) run it once.
+Results are tiny (one row per fit) and kept by settings and feature list, so experiments that
+share a fit (the baseline, the pruned set) run it once, and a stopped experiment goes on.
 """
 
 from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.functions.metrics import error_aggregates
 from hourcast.models import learner
+from hourcast.models.finished import FinishedFits
 
 # The 11-input set the experiments start from.
 ELEVEN = ("zone_id", "hour_of_day", "day_of_week", "is_weekend", "lag_1", "lag_2", "lag_3", "lag_6",
@@ -59,20 +60,24 @@ class Evaluation:
 
 
 class FeatureSetRunner:
-    """Train on a list of inputs and report test errors, for fixed train and test rows."""
+    """Train on a list of inputs and report test errors, for fixed train and test rows.
 
-    def __init__(self, train: DataFrame, test: DataFrame, settings: learner.TreeSettings, parallelism: int = 3):
+    ``finished`` must hold fits over these rows only."""
+
+    def __init__(self, train: DataFrame, test: DataFrame, settings: learner.TreeSettings, parallelism: int = 3,
+                 finished: FinishedFits | None = None):
         self.train, self.test, self.settings = train, test, settings
         self.parallelism = parallelism
-        self._memo: dict[tuple[str, ...], Evaluation] = {}
+        self.finished = finished or FinishedFits()
         self._lock = threading.Lock()
         self._rows: tuple[int, int] | None = None
         self._indexer = None
 
     def rows(self) -> tuple[int, int]:
-        if self._rows is None:
-            self._rows = (self.train.count(), self.test.count())
-        return self._rows
+        with self._lock:
+            if self._rows is None:
+                self._rows = (self.train.count(), self.test.count())
+            return self._rows
 
     def indexer(self):
         with self._lock:
@@ -82,22 +87,17 @@ class FeatureSetRunner:
 
     def evaluate(self, features) -> Evaluation:
         key = tuple(features)
-        with self._lock:
-            if key in self._memo:
-                return self._memo[key]
+        kept = self.finished.result(f"features {self.settings.key()} {','.join(key)}", lambda: asdict(self._fit(key)))
+        return Evaluation(**kept | {"features": key})
+
+    def _fit(self, key: tuple[str, ...]) -> Evaluation:
         res = learner.fit(self.train, self.test, key, self.settings, self.indexer())
         scored = learner.score(res.model, self.test, key, extra=("trip_count",))
         m = scored.agg(*error_aggregates("trip_count", "predicted")).first()
         n_train, n_test = self.rows()
-        ev = Evaluation(key, len(key), n_train, n_test, m["rmse"], m["mae"], m["mape"], res.best_iteration)
-        with self._lock:
-            self._memo[key] = ev
-        return ev
+        return Evaluation(key, len(key), n_train, n_test, m["rmse"], m["mae"], m["mape"], res.best_iteration)
 
     def evaluate_all(self, sets) -> list[Evaluation]:
-        sets = [tuple(s) for s in sets]
-        self.rows()
-        self.indexer()
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             return list(pool.map(self.evaluate, sets))
 

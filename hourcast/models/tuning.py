@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.metrics import error_aggregates
 from hourcast.models import learner
+from hourcast.models.finished import FinishedFits
 from hourcast.operators.evaluation import expanding_folds
 from hourcast.spec import MODEL_FEATURES
 
@@ -52,7 +53,10 @@ def fold_bounds(folded: DataFrame, n_folds: int = N_FOLDS) -> list[int]:
 
 
 def cross_validate(folded: DataFrame, settings: learner.TreeSettings, feature_cols=MODEL_FEATURES,
-                   n_folds: int = N_FOLDS, parallelism: int = 1, indexer=None, starts=None) -> list[dict]:
+                   n_folds: int = N_FOLDS, parallelism: int = 1, indexer=None, starts=None,
+                   finished: FinishedFits | None = None) -> list[dict]:
+    """``fold, train_rows, validation_rows, rmse`` of each fold. ``finished`` must hold fits over these rows only."""
+    finished = finished or FinishedFits()
     starts = starts or fold_bounds(folded, n_folds)
     if indexer is None and "zone_id" in feature_cols:
         indexer = learner.zone_indexer(folded)
@@ -65,10 +69,13 @@ def cross_validate(folded: DataFrame, settings: learner.TreeSettings, feature_co
         m = scored.agg(F.count(F.lit(1)).alias("n"), *error_aggregates("trip_count", "predicted")).first()
         return dict(fold=i, train_rows=starts[i], validation_rows=m["n"], rmse=m["rmse"])
 
+    def kept(i: int) -> dict:
+        return finished.result(f"fold {i} of {n_folds} {settings.key()} {','.join(feature_cols)}", lambda: one(i))
+
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return list(pool.map(one, range(n_folds)))
-    return [one(i) for i in range(n_folds)]
+            return list(pool.map(kept, range(n_folds)))
+    return [kept(i) for i in range(n_folds)]
 
 
 def draw_settings(n_trials: int, seed: int, base: learner.TreeSettings) -> list[learner.TreeSettings]:
@@ -89,14 +96,14 @@ def draw_settings(n_trials: int, seed: int, base: learner.TreeSettings) -> list[
 
 
 def search(folded: DataFrame, n_trials: int, seed: int, base: learner.TreeSettings,
-           feature_cols=MODEL_FEATURES, parallelism: int = 5) -> list[dict]:
-    """One row per trial: its nine values and cv_rmse."""
+           feature_cols=MODEL_FEATURES, parallelism: int = 5, finished: FinishedFits | None = None) -> list[dict]:
+    """One row per trial: its nine values and cv_rmse. A stopped search goes on from its ``finished`` fits."""
     trials = draw_settings(n_trials, seed, base)
     indexer = learner.zone_indexer(folded) if "zone_id" in feature_cols else None
     starts = fold_bounds(folded)
 
     def run(t: int) -> dict:
-        folds = cross_validate(folded, trials[t], feature_cols, indexer=indexer, starts=starts)
+        folds = cross_validate(folded, trials[t], feature_cols, indexer=indexer, starts=starts, finished=finished)
         cv = float(np.mean([f["rmse"] for f in folds]))
         vals = {k: v for k, v in asdict(trials[t]).items() if k in SEARCH_SPACE}
         return dict(trial=t, **vals, cv_rmse=cv)

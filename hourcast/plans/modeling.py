@@ -8,6 +8,7 @@ load it, and train and save it when it is missing.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.metrics import error_aggregates
 from hourcast.models import experiments, explain, learner, tuning
+from hourcast.models.finished import FinishedFits
 from hourcast.operators import evaluation
 from hourcast.plans import offline
 from hourcast.session import store_dir
@@ -220,12 +222,18 @@ def model_ageing(spark: SparkSession, data_dir: str, settings: learner.TreeSetti
         return reduce(DataFrame.union, pool.map(errors, months[:-1]))
 
 
+def finished_fits(spark: SparkSession, data_dir: str) -> FinishedFits:
+    """Fits over the trip files as they are now."""
+    version = hashlib.sha1(table_version(spark, data_dir, TRIP_RECORDS).encode()).hexdigest()[:12]
+    return FinishedFits(spark, store_dir(spark, data_dir, "fits", version))
+
+
 # Feature experiments on the candidate table.
 
 def runner(spark: SparkSession, data_dir: str) -> experiments.FeatureSetRunner:
     def build():
         _, train, test = split_tables(spark, data_dir, candidate=True)
-        return experiments.FeatureSetRunner(train, test, learner.REFERENCE_SETTINGS)
+        return experiments.FeatureSetRunner(train, test, learner.REFERENCE_SETTINGS, finished=finished_fits(spark, data_dir))
     return _memoized(spark, ("runner", data_dir), build)
 
 
@@ -291,14 +299,15 @@ def _folded(spark, data_dir):
 def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold RMSE of the standing setting over five expanding folds."""
     rows = tuning.cross_validate(_folded(spark, data_dir), learner.REFERENCE_SETTINGS,
-                                 parallelism=3)
+                                 parallelism=5, finished=finished_fits(spark, data_dir))
     return spark.createDataFrame([(r["fold"], r["train_rows"], r["validation_rows"], r["rmse"]) for r in rows],
                                  "fold int, train_rows bigint, validation_rows bigint, rmse double")
 
 
 def _search(spark, data_dir):
     base = learner.REFERENCE_SETTINGS
-    return _memoized(spark, ("search", data_dir), lambda: tuning.search(_folded(spark, data_dir), SEARCH_TRIALS, SEARCH_SEED, base))
+    return _memoized(spark, ("search", data_dir), lambda: tuning.search(_folded(spark, data_dir), SEARCH_TRIALS, SEARCH_SEED, base,
+                                                                              finished=finished_fits(spark, data_dir)))
 
 
 TRIAL_SCHEMA = ("trial int, num_leaves int, learning_rate double, n_estimators int, min_child_samples int, "
