@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.storage import stored
@@ -86,8 +86,9 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype("<u4")
 
 
-def signed_texts(docs: DataFrame) -> DataFrame:
-    """A row per different text with words: ``text_key, copies, shingles, signature``.
+def signatures_of(texts: DataFrame) -> DataFrame:
+    """``text_key, copies, shingles, signature`` for each of the different ``texts`` (``text_key, copies,
+    text``) that has words.
 
     Shingles keep 32 bits of their hash, which leaves similarities exact to about a millionth."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,9 +97,13 @@ def signed_texts(docs: DataFrame) -> DataFrame:
                     for key, copies, text in batch.itertuples(index=False, name=None) if len(h := shingles(text))]
             yield pd.DataFrame(rows, columns=["text_key", "copies", "shingles", "signature"])
 
-    texts = (docs.where(F.col("text").isNotNull()).groupBy(F.xxhash64("text").alias("text_key"))
-             .agg(F.count("*").alias("copies"), F.first("text").alias("text")))
-    return texts.mapInPandas(sign, "text_key long, copies long, shingles binary, signature binary")
+    return texts.select("text_key", "copies", "text").mapInPandas(sign, "text_key long, copies long, shingles binary, signature binary")
+
+
+def signed_texts(docs: DataFrame) -> DataFrame:
+    """A row per different text with words: ``text_key, copies, shingles, signature``."""
+    return signatures_of(docs.where(F.col("text").isNotNull()).groupBy(F.xxhash64("text").alias("text_key"))
+                         .agg(F.count("*").alias("copies"), F.first("text").alias("text")))
 
 
 def _meeting(texts: DataFrame, depth: int, done: DataFrame | None) -> DataFrame:
@@ -211,7 +216,12 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
 
     ``text_key`` is ``xxhash64(text)``, ``class_key`` the same for all texts that links connect, and
     ``n_links`` the number of other documents, copies included, at SIMILAR or above."""
-    texts = stored(signed_texts(docs), "signed-texts", "text_key")
+    return linked_texts(signed_texts(docs))
+
+
+def linked_texts(signed: DataFrame) -> DataFrame:
+    """What ``near_equal_texts`` returns, from the texts' signatures."""
+    texts = stored(signed, "signed-texts", "text_key")
     rounds, done, deeper = [], None, None
     for depth in DEPTHS:
         meeting = stored(_meeting(texts, depth, done), "meeting-texts")
@@ -228,12 +238,20 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near-equal texts: that of least ``doc_id``, nulls last.
 
-    Rows without words are like no other and all stay. Columns stay as they are."""
-    classes = stored(near_equal_texts(docs), "text-classes").select(F.col("text_key").alias("_text_key"), "class_key").withColumnRenamed("class_key", "_class_key")
-    joined = docs.withColumn("_text_key", F.xxhash64("text")).join(classes, "_text_key", "left")
-    place = F.row_number().over(Window.partitionBy("_class_key").orderBy(F.col("doc_id").asc_nulls_last(), "_text_key"))
-    first = joined.where("_class_key is not null").withColumn("_place", place).where("_place = 1").select(docs.columns)
-    return joined.where("_class_key is null").select(docs.columns).unionByName(first)
+    Rows without words are like no other and all stay. Columns stay as they are.
+
+    Texts are moved once, when copies are brought together. What is left is stored by text, so that
+    the classes, which are keys only, come to the texts and not the other way round."""
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x00-\x20]"), F.lit(False))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id")
+    different = stored(docs.where(has_words).groupBy(F.xxhash64("text").alias("text_key"))
+                       .agg(F.count("*").alias("copies"), F.min_by(F.struct(*docs.columns), place).alias("row")), "different-texts", "text_key")
+    linked = linked_texts(signatures_of(different.select("text_key", "copies", "row.text")))
+    classes = stored(linked.select("text_key", "class_key"), "text-classes")
+    places = different.select("text_key", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "text_key").alias("place"))
+    first = classes.join(places, "text_key").groupBy("class_key").agg(F.min("place").alias("place")).select("place.text_key")
+    dropped = classes.join(first, "text_key", "left_anti")
+    return docs.where(~has_words).unionByName(different.join(dropped, "text_key", "left_anti").select("row.*"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
+import contextlib
+import io
 import random
+import re
 
 from hourcast.llm import minhash_forest
 from hourcast.llm.minhash_forest import SIMILAR, components, document_classes, near_equal_texts, one_of_each, shingles
@@ -57,6 +60,30 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert one_of_each(frame.limit(0)).count() == 0
 
 
+def test_kept_rows_are_whole_and_the_first_of_their_class(spark):
+    """Made-up rows with repeated and missing ids."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "a", long), (7, "b", long), (3, "c", long + " end"), (3, "c", long + " end"), (None, "d", "alone"), (None, "d", "alone"),
+            (1, "e", None), (1, "e", None), (2, "f", "\t \n"), (5, "g", "\u00e9")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[i] for i in (2, 4, 6, 7, 8, 9)]))
+
+
+def test_classes_come_to_the_texts(spark):
+    """Classes too many to broadcast don't make the texts move again."""
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(40)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            one_of_each(docs).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", out.getvalue())
+    assert moved and not any(re.search(r"\b(text|row)#", columns) for columns in moved)
+
+
 def test_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "u long, v long")
     assert {(r.node, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
