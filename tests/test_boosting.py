@@ -39,3 +39,27 @@ def test_a_tree_has_the_best_splits_after_one_pass_a_level(spark, monkeypatch):
     for r in model.transform(frame).collect():
         assert r.found == pytest.approx(want[(int(r.features[0]), int(r.features[1]), r.features[2]), r.rest])
     binned.close()
+
+
+def test_many_trees_take_one_job(spark):
+    rng = random.Random(5)
+    rows = [(Vectors.dense(rng.randrange(CATEGORIES), rng.random()), 4.0 * rng.random()) for _ in range(600)]
+    frame = spark.createDataFrame(rows, ["features", "rest"])
+    learners = [TreeLearner(max_depth=3, min_rows=5, feature_share=1.0, row_share=0.8, seed=i, max_bins=500) for i in range(6)]
+
+    def grown(each_level: bool):
+        binned, group = BinnedRows(frame, frame, {0: CATEGORIES}, 2, 500, 2), f"levels-{each_level}"
+        if each_level:
+            meeting_place = binned._together
+            binned._together = None
+        spark.sparkContext.setJobGroup(group, "trees")
+        found = [binned.boost(learners[i:i + 3], [0.5] * 3, lambda errors: False) for i in (0, 3)]
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        if each_level:
+            binned._together = meeting_place
+        binned.close()
+        return [t.value.tolist() for trees, _ in found for t in trees], [e for _, errors in found for e in errors], jobs
+
+    (trees, errors, jobs), (plain, plain_errors, _) = grown(False), grown(True)
+    assert jobs == 2 and len(trees) == 6
+    assert all(a == pytest.approx(b) for a, b in zip(trees, plain, strict=True)) and errors == pytest.approx(plain_errors)
