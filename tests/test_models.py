@@ -156,3 +156,13 @@ def test_cross_validation_finds_a_planted_signal(spark):
     found = tuning.cross_validate(folded, learner.TreeSettings(num_leaves=4, n_estimators=2, feature_fraction=1.0, min_child_samples=1), ("hour_of_day",), parallelism=5)
     assert [(r["fold"], r["train_rows"], r["validation_rows"]) for r in found] == [(i, 100 * (i + 1), 100) for i in range(5)]
     assert all(r["rmse"] < 0.01 for r in found)
+
+
+def test_shapley_terms_are_found_once_per_pattern():
+    """Many rows cost little: a leaf's terms depend only on which of its features a row follows."""
+    import numpy as np
+    leaf = explain.LeafPath(6.0, np.array([0, 1]), np.array([0.5, 0.25]), [[(0, True)], [(1, False)]])
+    tree = explain.Tree({0: (0, np.array([0.0]), -1), 1: (1, np.array([0.0]), -1)}, [leaf])
+    phi, base = explain.shap_matrix(np.array([[-1.0, 1.0], [-1.0, -1.0], [1.0, 1.0], [1.0, -1.0]]), [tree])
+    assert base == 0.75 and explain._leaf_terms(np.array([[0.5, 0.25]]), np.array([6.0])).shape == (1, 4, 2)
+    assert phi.tolist() == [[1.875, 3.375], [0.375, -1.125], [-1.875, 1.125], [-0.375, -0.375]]
