@@ -1,9 +1,12 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from hourcast.models.boosting import BinnedRows, TreeLearner, mllib_model
+from hourcast.models.boosting import BinnedRows, Bins, Meeting, TaskRows, TreeLearner, mllib_model
 
 CATEGORIES = 5
 
@@ -63,3 +66,30 @@ def test_many_trees_take_one_job(spark):
     (trees, errors, jobs), (plain, plain_errors, _) = grown(False), grown(True)
     assert jobs == 2 and len(trees) == 6
     assert all(a == pytest.approx(b) for a, b in zip(trees, plain, strict=True)) and errors == pytest.approx(plain_errors)
+
+
+def test_each_task_searches_its_own_inputs(scratch):
+    rng = np.random.default_rng(6)
+    bins = Bins([7, np.arange(9.0), np.arange(20.0), np.arange(4.0), np.arange(15.0)])
+    values = np.stack([rng.integers(0, size, 3000) for size in bins.sizes]).astype(np.uint16)
+    rest, known = values[2] * (values[0] % 3) + rng.random(3000), rng.random(3000) < 0.9
+    learner = TreeLearner(max_depth=5, min_rows=5, feature_share=0.8, row_share=1.0, seed=3, max_bins=21)
+
+    def grown(tasks: int):
+        def task(i: int):
+            context = SimpleNamespace(partitionId=lambda: i, getTaskInfos=lambda: [None] * tasks, allGather=lambda _: [f"of-{tasks}"] * tasks)
+            own = slice(i * 3000 // tasks, (i + 1) * 3000 // tasks)
+            rows = TaskRows([(i, values[:, own], rest[own], known[own])], bins, Meeting(context, f"file://{scratch}"))
+            tree, _ = learner.grow(rows)
+            rows.add(tree, 0.5)
+            return rows.inputs, tree, rows.error()
+
+        with ThreadPoolExecutor(tasks) as pool:
+            return list(pool.map(task, range(tasks)))
+
+    (inputs, alone, error), = grown(1)
+    together = grown(3)
+    assert inputs == sorted(i for own, *_ in together for i in own) == [0, 1, 2, 3, 4]
+    assert all(len(own) < 5 for own, *_ in together) and len(alone.value) > 20
+    for _, tree, other in together:
+        assert tree.child.tolist() == alone.child.tolist() and tree.value == pytest.approx(alone.value) and other == pytest.approx(error)
