@@ -5,6 +5,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hourcast.functions.metrics import error_aggregates
@@ -166,3 +167,19 @@ def test_shapley_terms_are_found_once_per_pattern():
     phi, base = explain.shap_matrix(np.array([[-1.0, 1.0], [-1.0, -1.0], [1.0, 1.0], [1.0, -1.0]]), [tree])
     assert base == 0.75 and explain._leaf_terms(np.array([[0.5, 0.25]]), np.array([6.0])).shape == (1, 4, 2)
     assert phi.tolist() == [[1.875, 3.375], [0.375, -1.125], [-1.875, 1.125], [-0.375, -0.375]]
+
+
+def test_batches_are_predicted_as_by_mllib(fitted, planted):
+    res, cols, path = fitted
+    rows = learner.prepare(planted[1], cols)
+
+    def outputs(model):
+        return [r[learner.RAW] for r in model.transform(rows).orderBy("zone_id", "time_bucket").select(learner.RAW).collect()]
+
+    want = outputs(PipelineModel(res.model.stages))
+    assert len(set(want)) > 50
+    for model in (res.model, learner.load(path)):
+        assert "ArrowEvalPython" in model.transform(rows)._jdf.queryExecution().toString()
+        assert outputs(model) == pytest.approx(want)
+    with pytest.raises(Exception, match="missing"):
+        res.model.transform(rows.withColumn("lag_1", F.lit(None).cast("double"))).select(learner.RAW).collect()
